@@ -67,3 +67,35 @@ def discount_usage_by_city(w: DataFrame) -> DataFrame:
         "pct_discounted_rides",
         F.col("discounted_rides").cast("double") / F.col("total_rides").cast("double") * F.lit(100.0),
     )
+
+
+# DuckDB statements of the reports above, over a relation ``wide``.
+DISCOUNT_REDEMPTION_SQL = """
+SELECT no_discount_code, share AS percentage_no_discount_code, 1.0 - share AS percentage_discount_code
+FROM (
+  SELECT no_discount_code,
+         CASE WHEN with_id IS NULL OR with_id = 0 THEN NULL ELSE no_discount_code / with_id END AS share
+  FROM (SELECT CAST(count_if(discount_percentage = 0) AS BIGINT) AS no_discount_code,
+               CASE WHEN count(ride_id) = count(*) THEN count(ride_id) END AS with_id
+        FROM wide) AS totals
+) AS shares
+"""
+RATING_BY_DISCOUNT_SQL = """
+SELECT discount_percentage, avg(rating) AS avg_rating, quantile_cont(rating, 0.5) AS median_rating,
+       count(*) AS n_rides
+FROM wide GROUP BY discount_percentage
+"""
+GROSS_FARE_BY_DISCOUNT_SQL = """
+SELECT discount_percentage, avg(gross_fare_usd) AS avg_gross_fare, count(*) AS n_rides
+FROM wide GROUP BY discount_percentage
+"""
+MEAN_DISCOUNT_BY_CITY_SQL = """
+SELECT city_ride, avg(discount_percentage) AS discount_percentage, count(*) AS n_discounts
+FROM wide GROUP BY city_ride
+"""
+DISCOUNT_USAGE_BY_CITY_SQL = """
+SELECT city_ride, count(*) AS total_rides,
+       CAST(count_if(discount_percentage > 0) AS BIGINT) AS discounted_rides,
+       100.0 * count_if(discount_percentage > 0) / count(*) AS pct_discounted_rides
+FROM wide GROUP BY city_ride
+"""

@@ -153,3 +153,78 @@ def driver_activity_summary(w: DataFrame) -> DataFrame:
         (F.col("__known") + F.col("__unknown")).cast("long").alias("n_cities"),
         "multi_city_days",
     )
+
+
+# DuckDB statements of the reports above, over a relation ``wide`` (and the
+# raw ``drivers`` for the status count).
+def _n_distinct_sql(c: str) -> str:
+    return f"(count(DISTINCT {c}) + CASE WHEN count(*) > count({c}) THEN 1 ELSE 0 END)"
+
+
+DRIVERS_BY_STATUS_SQL = "SELECT active_status, count(*) AS n_drivers FROM drivers GROUP BY active_status"
+RIDES_PER_DRIVER_SQL = "SELECT driver_id, count(*) AS rides_per_driver FROM wide GROUP BY driver_id"
+RIDES_PER_DRIVER_STATS_SQL = f"""
+SELECT avg(rides_per_driver) AS avg_rides_per_driver, min(rides_per_driver) AS min_rides_per_driver,
+       max(rides_per_driver) AS max_rides_per_driver
+FROM ({RIDES_PER_DRIVER_SQL}) AS t
+"""
+RIDES_PER_DRIVER_DAY_SQL = "SELECT driver_id, date, count(*) AS rides_per_day FROM wide GROUP BY driver_id, date"
+RIDES_PER_DRIVER_DAY_STATS_SQL = f"""
+SELECT avg(rides_per_day) AS avg_rides_per_day, min(rides_per_day) AS min_rides_per_day,
+       max(rides_per_day) AS max_rides_per_day
+FROM ({RIDES_PER_DRIVER_DAY_SQL}) AS t
+"""
+ACTIVE_DAYS_PER_DRIVER_SQL = f"""
+SELECT driver_id, CAST({_n_distinct_sql('date')} AS BIGINT) AS active_days FROM wide GROUP BY driver_id
+"""
+ACTIVE_DAYS_STATS_SQL = f"""
+SELECT avg(active_days) AS avg_active_days, min(active_days) AS min_active_days,
+       max(active_days) AS max_active_days
+FROM ({ACTIVE_DAYS_PER_DRIVER_SQL}) AS t
+"""
+ONLY_LOCAL_DRIVERS_SQL = """
+SELECT count(*) AS n_only_local
+FROM (SELECT driver_id FROM wide GROUP BY driver_id
+      HAVING bool_and(coalesce(city_ride = city_driver, false))) AS t
+"""
+NEVER_LOCAL_DRIVERS_SQL = """
+SELECT count(*) AS n_never_local
+FROM (SELECT driver_id FROM wide GROUP BY driver_id
+      HAVING bool_and(coalesce(city_ride <> city_driver, false))) AS t
+"""
+CITIES_PER_DRIVER_DISTRIBUTION_SQL = f"""
+SELECT n_cities, count(*) AS n
+FROM (SELECT driver_id, CAST({_n_distinct_sql('city_ride')} AS BIGINT) AS n_cities
+      FROM wide GROUP BY driver_id) AS t
+GROUP BY n_cities
+"""
+MULTI_CITY_DAYS_SQL = f"""
+SELECT driver_id, date, CAST({_n_distinct_sql('city_ride')} AS BIGINT) AS n_cities
+FROM wide GROUP BY driver_id, date
+HAVING {_n_distinct_sql('city_ride')} > 1
+"""
+MULTI_CITY_DRIVERS_SQL = f"""
+SELECT CAST({_n_distinct_sql('driver_id')} AS BIGINT) AS n_drivers FROM ({MULTI_CITY_DAYS_SQL}) AS t
+"""
+MULTI_CITY_DAY_LISTS_SQL = f"""
+SELECT driver_id, date, CAST({_n_distinct_sql('city_ride')} AS BIGINT) AS n_cities,
+       string_agg(DISTINCT city_ride, ', ' ORDER BY city_ride) AS cities
+FROM wide GROUP BY driver_id, date
+HAVING {_n_distinct_sql('city_ride')} > 1
+"""
+MULTI_RIDE_DRIVERS_SQL = f"""
+SELECT CAST({_n_distinct_sql('driver_id')} AS BIGINT) AS n_drivers
+FROM ({RIDES_PER_DRIVER_DAY_SQL}) AS t WHERE rides_per_day >= 2
+"""
+DRIVER_ACTIVITY_SUMMARY_SQL = f"""
+SELECT a.driver_id, a.n_rides, a.active_days, b.max_rides_per_day, a.n_cities, b.multi_city_days
+FROM (SELECT driver_id, count(*) AS n_rides,
+             CAST({_n_distinct_sql('date')} AS BIGINT) AS active_days,
+             CAST({_n_distinct_sql('city_ride')} AS BIGINT) AS n_cities
+      FROM wide GROUP BY driver_id) AS a
+JOIN (SELECT driver_id, max(n) AS max_rides_per_day, CAST(count_if(nc > 1) AS BIGINT) AS multi_city_days
+      FROM (SELECT driver_id, date, count(*) AS n, {_n_distinct_sql('city_ride')} AS nc
+            FROM wide GROUP BY driver_id, date) AS days
+      GROUP BY driver_id) AS b
+ON a.driver_id IS NOT DISTINCT FROM b.driver_id
+"""

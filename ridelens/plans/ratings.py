@@ -59,3 +59,20 @@ def rating_by_locality(w: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("n_rides"),
         )
     )
+
+
+# DuckDB statements of the reports above, over a relation ``wide``.
+RATED_RIDES_SQL = "SELECT count(rating) AS n_rated FROM wide"
+RATING_BY_WEEKEND_SQL = "SELECT is_weekend, avg(rating) AS avg_rating FROM wide GROUP BY is_weekend"
+RATING_BY_WEEK_SQL = "SELECT week, avg(rating) AS avg_rating FROM wide GROUP BY week"
+RATING_BY_CITY_SQL = """
+SELECT city_ride, avg(rating) AS avg_rating, quantile_cont(rating, 0.5) AS median_rating
+FROM wide GROUP BY city_ride
+"""
+RATING_BY_LOCALITY_SQL = """
+SELECT local_ride, avg(rating) AS avg_rating, quantile_cont(rating, 0.5) AS median_rating, count(*) AS n_rides
+FROM (SELECT CASE WHEN city_ride = city_driver THEN 'local'
+                  WHEN city_ride <> city_driver THEN 'non_local' END AS local_ride, rating
+      FROM wide) AS t
+GROUP BY local_ride
+"""

@@ -81,3 +81,35 @@ def fare_duration_trend(w: DataFrame, fare: str = "gross_fare_usd") -> DataFrame
         F.when(defined, F.col("intercept")).alias("intercept"),
         "n",
     )
+
+
+# DuckDB statements of the summaries above, over a relation ``wide``.
+def _bins_sql(x: str, y: str, xw: float, yw: float, by: str | None = None, size: str | None = None) -> str:
+    keys = f"{by}, " if by else ""
+    extra = f", avg({size}) AS mean_size" if size else ""
+    return f"""
+SELECT {keys}CAST(floor(x / {xw}) AS BIGINT) AS x_bin, CAST(floor(y / {yw}) AS BIGINT) AS y_bin,
+       count(*) AS n, avg(x) AS mean_x, avg(y) AS mean_y{extra}
+FROM (SELECT {keys}CAST({x} AS DOUBLE) AS x, CAST({y} AS DOUBLE) AS y{', ' + size if size else ''} FROM wide) AS t
+WHERE x IS NOT NULL AND y IS NOT NULL
+GROUP BY {keys}x_bin, y_bin
+"""
+
+
+FARE_VS_DURATION_BY_CATEGORY_SQL = _bins_sql("duration_min", "net_fare_usd", 10.0, 10.0, by="ride_category")
+FARE_VS_DURATION_BY_CITY_SQL = _bins_sql("duration_min", "net_fare_usd", 10.0, 10.0, by="city_ride")
+FARE_VS_DURATION_BY_WEEKEND_SQL = _bins_sql("duration_min", "net_fare_usd", 10.0, 10.0, by="is_weekend")
+FARE_VS_DISTANCE_SQL = _bins_sql("distance_km", "gross_fare_usd", 5.0, 10.0)
+FARE_VS_DURATION_SIZED_SQL = _bins_sql("duration_min", "gross_fare_usd", 10.0, 10.0, size="distance_km")
+FARE_VS_SPEED_DURATION_SQL = _bins_sql("average_speed_kmh * duration_min", "gross_fare_usd", 300.0, 10.0)
+SPEED_VS_DURATION_SQL = _bins_sql("duration_min", "average_speed_kmh", 10.0, 10.0, by="ride_category")
+RATING_VS_EXPERIENCE_SQL = _bins_sql("experience_years", "rating", 1.0, 0.5)
+RATING_VS_AGE_SQL = _bins_sql("age_years", "rating", 5.0, 0.5)
+FARE_DURATION_TREND_SQL = """
+SELECT CASE WHEN n >= 2 AND lo < hi THEN slope END AS slope,
+       CASE WHEN n >= 2 AND lo < hi THEN intercept END AS intercept, n
+FROM (SELECT regr_slope(gross_fare_usd, duration_min) AS slope,
+             regr_intercept(gross_fare_usd, duration_min) AS intercept,
+             count(*) AS n, min(duration_min) AS lo, max(duration_min) AS hi
+      FROM wide WHERE duration_min IS NOT NULL AND gross_fare_usd IS NOT NULL) AS t
+"""

@@ -68,3 +68,15 @@ def approx_drivers_per_day(w: DataFrame, rsd: float = DRIVER_SKETCH_RSD) -> Data
             F.count(F.lit(1)).alias("n_rides"),
         )
     )
+
+
+# DuckDB statement of the city scorecard, over a relation ``wide``. The sketch
+# reports have no exact statement.
+CITY_SCORECARD_SQL = """
+SELECT city_ride, count(*) AS n_rides,
+       coalesce(CAST(sum(CAST(net_fare_usd AS DECIMAL(38,10))) AS DOUBLE), 0.0) AS net_revenue,
+       avg(duration_min) AS avg_duration, avg(distance_km) AS avg_distance, avg(rating) AS avg_rating,
+       quantile_cont(rating, 0.5) AS median_rating, avg(discount_percentage) AS mean_discount,
+       100.0 * count_if(discount_percentage > 0) / count(*) AS pct_discounted_rides
+FROM wide GROUP BY city_ride
+"""

@@ -25,3 +25,15 @@ def experience_terciles(w: DataFrame) -> DataFrame:
 def distance_terciles(w: DataFrame) -> DataFrame:
     """Distance at 1/3, 2/3 and the maximum."""
     return _quantiles(w, "distance_km", {"p33": 1 / 3, "p67": 2 / 3, "p100": 1.0})
+
+
+# DuckDB statements of the quantiles above, over a relation ``wide``.
+EXPERIENCE_TERCILES_SQL = """
+SELECT quantile_cont(experience_years, 1.0 / 3) AS p33, quantile_cont(experience_years, 2.0 / 3) AS p67
+FROM wide
+"""
+DISTANCE_TERCILES_SQL = """
+SELECT quantile_cont(distance_km, 1.0 / 3) AS p33, quantile_cont(distance_km, 2.0 / 3) AS p67,
+       quantile_cont(distance_km, 1.0) AS p100
+FROM wide
+"""

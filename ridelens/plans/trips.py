@@ -97,3 +97,35 @@ def avg_distance(w: DataFrame) -> DataFrame:
 def max_distance(w: DataFrame) -> DataFrame:
     """Longest distance."""
     return w.agg(F.max("distance_km").alias("max_distance"))
+
+
+# DuckDB statements of the reports above, over a relation ``wide``.
+AVG_DURATION_SQL = "SELECT avg(duration_min) AS avg_duration FROM wide"
+SHORTEST_RIDES_SQL = "SELECT * FROM wide WHERE duration_min = (SELECT min(duration_min) FROM wide)"
+LONGEST_RIDES_SQL = "SELECT * FROM wide WHERE duration_min = (SELECT max(duration_min) FROM wide)"
+RIDES_AT_DURATION_SQL = "SELECT duration_min = 2 AS matches, count(*) AS n FROM wide GROUP BY 1"
+RIDES_WITHIN_DURATION_SQL = "SELECT duration_min <= 5 AS matches, count(*) AS n FROM wide GROUP BY 1"
+FARE_PER_MINUTE_SQL = """
+SELECT min(r) AS min_fare_per_min, max(r) AS max_fare_per_min, avg(r) AS mean_fare_per_min
+FROM (SELECT CASE WHEN duration_min <> 0 THEN gross_fare_usd / duration_min END AS r FROM wide) AS t
+"""
+FARE_PER_KM_SQL = """
+SELECT min(r) AS min_fare_per_km, max(r) AS max_fare_per_km, avg(r) AS mean_fare_per_km
+FROM (SELECT CASE WHEN distance_km <> 0 THEN gross_fare_usd / distance_km END AS r FROM wide) AS t
+"""
+LONG_RANGE_FARE_SPREAD_SQL = """
+SELECT var_samp(net_fare_usd) AS variance_net_fare, stddev_samp(net_fare_usd) AS sd_net_fare
+FROM wide WHERE ride_category = 'long_range'
+"""
+FARE_SPREAD_BY_CATEGORY_SQL = """
+SELECT ride_category, var_samp(net_fare_usd) AS variance_net_fare, stddev_samp(net_fare_usd) AS sd_net_fare
+FROM wide GROUP BY ride_category
+"""
+DISTANCE_SPREAD_BY_CATEGORY_SQL = """
+SELECT ride_category, var_samp(distance_km) AS variance_distance_km, stddev_samp(distance_km) AS sd_distance_km
+FROM wide GROUP BY ride_category
+"""
+DURATION_BY_CITY_SQL = "SELECT city_ride, avg(duration_min) AS avg_duration FROM wide GROUP BY city_ride"
+DISTANCE_BY_CITY_SQL = "SELECT city_ride, avg(distance_km) AS avg_distance FROM wide GROUP BY city_ride"
+AVG_DISTANCE_SQL = "SELECT avg(distance_km) AS avg_distance FROM wide"
+MAX_DISTANCE_SQL = "SELECT max(distance_km) AS max_distance FROM wide"

@@ -65,3 +65,46 @@ def weekly_avg_revenue(w: DataFrame) -> DataFrame:
         .groupBy("year", "week")
         .agg(F.avg("revenue_per_day").alias("avg_revenue_per_day"))
     )
+
+
+# DuckDB statements of the reports above, over a relation ``wide`` (the wide
+# table); tests run them next to the Spark plans.
+MONEY_SUM_SQL = "coalesce(CAST(sum(CAST({c} AS DECIMAL(38,10))) AS DOUBLE), 0.0)"
+
+DRIVER_COUNT_SQL = """
+SELECT CAST(count(DISTINCT driver_id) + CASE WHEN count(*) > count(driver_id) THEN 1 ELSE 0 END AS BIGINT)
+       AS n_drivers
+FROM wide
+"""
+
+RIDE_COUNT_SQL = """
+SELECT CAST(count(DISTINCT ride_id) + CASE WHEN count(*) > count(ride_id) THEN 1 ELSE 0 END AS BIGINT)
+       AS n_rides
+FROM wide
+"""
+
+RIDES_PER_CITY_SQL = "SELECT city_ride, count(*) AS n FROM wide GROUP BY city_ride"
+
+TOTAL_NET_REVENUE_SQL = f"""
+SELECT CASE WHEN count(net_fare_usd) = count(*) THEN {MONEY_SUM_SQL.format(c='net_fare_usd')} END
+       AS total_revenue
+FROM wide
+"""
+
+WEEKLY_AVG_RIDES_SQL = """
+SELECT year, week, avg(n) AS avg_rides_per_day
+FROM (SELECT year, week, date, count(*) AS n FROM wide GROUP BY year, week, date) AS days
+GROUP BY year, week
+"""
+
+DAILY_REVENUE_SQL = f"""
+SELECT date, {MONEY_SUM_SQL.format(c='net_fare_usd')} AS revenue_per_day
+FROM wide WHERE date IS NOT NULL GROUP BY date
+"""
+
+WEEKLY_AVG_REVENUE_SQL = f"""
+SELECT CAST(year(date) AS INTEGER) AS year, CAST(week(date) AS INTEGER) AS week,
+       avg(revenue_per_day) AS avg_revenue_per_day
+FROM ({DAILY_REVENUE_SQL}) AS days
+GROUP BY 1, 2
+"""
