@@ -8,23 +8,13 @@ from pyspark.sql import functions as F
 from ridelens.functions.columns import ColumnOrName, as_column
 from ridelens.functions.text import trim_unicode
 
-# English month names and their usual abbreviations, lower case, with month number.
-MONTH_NUMBERS = {
-    "january": 1, "february": 2, "march": 3, "april": 4, "may": 5, "june": 6,
-    "july": 7, "august": 8, "september": 9, "october": 10, "november": 11, "december": 12,
-    "jan": 1, "feb": 2, "mar": 3, "apr": 4, "jun": 6, "jul": 7, "aug": 8,
-    "sep": 9, "sept": 9, "oct": 10, "nov": 11, "dec": 12,
-}
-
 # Month (digits or an English name), day and year, split by any run of / - . , or space.
 _MDY = r"^([a-z]+|[0-9]{1,2})[-/., ]+([0-9]{1,2})[-/., ]+([0-9]{4}|[0-9]{2})$"
-
-
-def _month_lookup() -> Column:
-    pairs = []
-    for name, number in MONTH_NUMBERS.items():
-        pairs += [F.lit(name), F.lit(number)]
-    return F.create_map(*pairs)
+# The matched parts rewritten in year-month-day order, and the formats they
+# are tried with: numeric, short or full English month; four- or two-digit
+# year (two digits are read as 20xx). Month names match in any case.
+_YMD_REWRITE = "$3-$1-$2"
+YMD_FORMATS = ("yyyy-M-d", "yy-M-d", "yyyy-MMM-d", "yyyy-MMMM-d", "yy-MMM-d", "yy-MMMM-d")
 
 
 def parse_mdy(c: ColumnOrName) -> Column:
@@ -33,21 +23,14 @@ def parse_mdy(c: ColumnOrName) -> Column:
     Accepts ``11/5/2024``, ``11-05-2024``, ``11.05.2024``, ``11/5/24``,
     ``November 5 2024`` and ``Nov 5, 2024``. Two-digit years are read as 20xx.
     Impossible dates such as ``2/30/2025`` or ``13/40/2024`` give NULL.
+
+    One regular expression checks the shape and reorders the parts; the
+    parse itself is ``try_to_date`` over a short list of formats, so bad
+    values give NULL without failing the query.
     """
     text = F.lower(trim_unicode(as_column(c)))
-    month_part = F.regexp_extract(text, _MDY, 1)
-    day_part = F.regexp_extract(text, _MDY, 2)
-    year_part = F.regexp_extract(text, _MDY, 3)
-    month = F.when(
-        month_part.rlike("^[0-9]+$"), month_part.try_cast("int")
-    ).otherwise(F.try_element_at(_month_lookup(), month_part))
-    year = F.when(F.length(year_part) == 2, year_part.try_cast("int") + 2000).otherwise(
-        year_part.try_cast("int")
-    )
-    iso_text = F.concat_ws(
-        "-", F.lpad(year.cast("string"), 4, "0"), month.cast("string"), day_part.try_cast("int").cast("string")
-    )
-    return F.when(text.rlike(_MDY) & month.isNotNull(), F.try_to_date(iso_text, "yyyy-M-d"))
+    ymd = F.regexp_replace(text, _MDY, _YMD_REWRITE)
+    return F.when(text.rlike(_MDY), F.coalesce(*[F.try_to_date(ymd, f) for f in YMD_FORMATS]))
 
 
 def month_name(d: ColumnOrName) -> Column:

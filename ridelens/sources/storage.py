@@ -47,14 +47,17 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(shared_root(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
-def snapshot(df: DataFrame) -> DataFrame:
-    """Materialises ``df`` in the shared checkpoint folder and cuts its lineage.
+def snapshot(df: DataFrame, purpose: str = "snapshot") -> DataFrame:
+    """Writes ``df`` once as Parquet under the shared root and reads it back.
 
-    Later reads see exactly these rows, and a lost executor is recovered from
-    the files rather than by recomputing the whole plan.
+    The result has no lineage to recompute: later reads see exactly these
+    rows, a lost executor is recovered from the files, and readers still get
+    column pruning and filter pushdown from the Parquet scan.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def publish_table(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
