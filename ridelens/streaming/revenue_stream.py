@@ -8,8 +8,13 @@ emitted total is appended to the stored result with its batch id; a batch
 replayed after a failure emits the same totals again, so the current value
 of a day is simply its total from the latest batch, and repeats are harmless.
 
-The watermark on the ride day lets the state of a day be dropped once no
-record for it can still arrive, so state stays bounded by the open days.
+State is one row per ride day, so it grows with the calendar, not with the
+number of records: ten years of rides keep a few thousand rows. By default no
+watermark is set, because a watermark on the ride day would advance with the
+latest ride date seen, and one record dated ahead of its arrival would make
+later, legitimately late records be dropped. Callers whose feed guarantees
+ride dates never run ahead of arrival can pass ``lateness`` to let Spark
+evict the state of closed days.
 """
 
 from __future__ import annotations
@@ -22,15 +27,16 @@ from ridelens.config import DEFAULT_SETTINGS, RideSettings
 from ridelens.operators.aggregates import MONEY_SUM_TYPE
 from ridelens.streaming.enrich_stream import enrich_ride_stream
 
-# Records land up to 30 days after the ride; one more day covers the time of day.
-DEFAULT_LATENESS = "31 days"
+# Records land up to 30 days after the ride; one more day covers the time of
+# day. Pass it as ``lateness`` to bound state when ride dates are trustworthy.
+MONTH_LATENESS = "31 days"
 
 
 def daily_revenue_updates(
     ride_stream: DataFrame,
     drivers: DataFrame,
     settings: RideSettings = DEFAULT_SETTINGS,
-    lateness: str = DEFAULT_LATENESS,
+    lateness: str | None = None,
 ) -> DataFrame:
     """Streaming running totals of net revenue per ride date (undated rides
     left out, unknown fares skipped)."""
@@ -39,9 +45,10 @@ def daily_revenue_updates(
         F.col("date").cast("timestamp").alias("ride_day"),
         F.col("net_fare_usd").cast(MONEY_SUM_TYPE).alias("net_fare"),
     )
+    if lateness is not None:
+        dated = dated.withWatermark("ride_day", lateness)
     return (
-        dated.withWatermark("ride_day", lateness)
-        .groupBy("ride_day")
+        dated.groupBy("ride_day")
         .agg(F.sum("net_fare").alias("revenue"))
         .select(
             F.to_date("ride_day").alias("date"),
@@ -63,7 +70,7 @@ def run_daily_revenue(
     table_dir: str,
     checkpoint_dir: str,
     settings: RideSettings = DEFAULT_SETTINGS,
-    lateness: str = DEFAULT_LATENESS,
+    lateness: str | None = None,
 ) -> StreamingQuery:
     """Processes every ride available now, appends the updated day totals to
     ``table_dir`` and returns the finished query. Run again with the same
