@@ -211,3 +211,28 @@ def test_histogram_bins_include_the_maximum_and_empty_bins(spark):
     assert rows[("v", 5)] == (8.0, 10.0, 1)
     assert rows[("v", 3)][2] == 0
     assert rows[("c", 1)][2] == 4 and rows[("c", 2)][2] == 0
+
+
+def test_correlation_matches_numpy_on_offset_columns(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(7)
+    n = 400
+    year = 2024 + (rng.random(n) < 0.3)
+    x = rng.normal(size=n)
+    y = 3.0 * x + rng.normal(size=n)
+    big = 1e9 + rng.integers(0, 50, size=n)
+    rows = [(float(a), float(b), int(c), float(d)) for a, b, c, d in zip(x, y, year, big)]
+    rows += [(None, 1.0, 2024, 1e9), (2.0, None, 2025, 1e9)]
+    df = spark.createDataFrame(rows, "x double, `y'q` double, year int, big double")
+    got = {(r["col_x"], r["col_y"]): r["corr"] for r in profiling.correlation_matrix(df).collect()}
+    want = np.corrcoef(np.vstack([x, y, year, big]))
+    names = ["x", "y'q", "year", "big"]
+    for i, a in enumerate(names):
+        for j, b in enumerate(names):
+            assert got[(a, b)] == pytest.approx(want[i, j], abs=1e-12)
+
+
+def test_correlation_of_no_columns_is_empty(spark):
+    df = spark.createDataFrame([("a",)], "s string")
+    assert profiling.correlation_matrix(df).collect() == []
