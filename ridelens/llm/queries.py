@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.llm.bpe_codec import decode_documents, encode_documents
+from ridelens.llm.language import fit_language, identify_language
 from ridelens.llm.packing import pack_documents
+from ridelens.llm.quality import fit_quality, score_quality
 from ridelens.sources.tables import read_table
 
 #: Vocabulary file in the tokenizer folder, and the id that ends a document in it.
 VOCABULARY, END_OF_TEXT = "byte_bpe_50k.json", 50256
+#: A text is good from this chance on.
+QUALITY_THRESHOLD = 0.3
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -20,6 +24,32 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether a document is in one of so many folds, dealt by its id; ids that are NULL are in none."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores every document for quality with a model that a fifth of the documents had no part in."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = fit_quality(docs.where(~in_fold(0, 5)), read_table(spark, tables_dir, "labels"))
+    return score_quality(docs, model).select(
+        "doc_id",
+        in_fold(0, 5).alias("held_out"),
+        F.col("quality_score").alias("score"),
+        F.when(F.col("quality_score") >= QUALITY_THRESHOLD, 1).otherwise(0).alias("predicted"),
+    )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names the language of every document with a model that a quarter of the documents had no part in."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    model = fit_language(docs.where(~in_fold(2, 4)))
+    return identify_language(docs.drop("lang"), model).select(
+        "doc_id", in_fold(2, 4).alias("held_out"), F.col("language.code").alias("lang_pred"), F.col("language.certainty").alias("score")
+    )
+
+
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encodes every document, decodes its ids again, and returns a digest of both per document."""
     path = tokenizer_path()
