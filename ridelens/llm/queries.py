@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.llm.bpe_codec import decode_documents, encode_documents
+from ridelens.llm.exact_copies import find_exact_copies
 from ridelens.llm.language import fit_language, identify_language
 from ridelens.llm.packing import pack_documents
 from ridelens.llm.quality import fit_quality, score_quality
+from ridelens.llm.repeated_passages import cut_repeated_passages
+from ridelens.llm.syncmers import compare_with_edits
 from ridelens.sources.tables import read_table
 
 #: Vocabulary file in the tokenizer folder, and the id that ends a document in it.
@@ -65,3 +68,20 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Packs every document into sequences of 1,024 tokens; one row per piece with its place."""
     return pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_path(), END_OF_TEXT)
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints every document and compares it with an edited version and with the next document."""
+    return compare_with_edits(read_table(spark, tables_dir, "documents"))
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups documents with equal texts, the case of A-Z aside, and marks the one of each group that stays."""
+    return find_exact_copies(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cuts every passage of 400 bytes that occurs more than once and returns a digest of what stays."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("digest"))
+    return cut_repeated_passages(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.coalesce(F.sha2("kept_text", 256), "digest").alias("kept_sha256"))

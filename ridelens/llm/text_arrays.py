@@ -13,7 +13,7 @@ import numpy as np
 
 from ridelens.llm.byte_bpe import BATCH_CHARS, batches_of, ragged
 
-__all__ = ["BATCH_CHARS", "Slices", "batches_of", "code_points", "gram_buckets", "mix64", "ragged", "words_of"]
+__all__ = ["BATCH_CHARS", "Slices", "batches_of", "code_points", "gram_buckets", "least_of", "mix64", "ragged", "words_of"]
 
 #: Odd, so that its powers can be undone modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
@@ -52,8 +52,9 @@ class Slices:
                 grown = np.full(room, base, np.uint64)
                 grown[0] = 1
                 _powers[i] = np.multiply.accumulate(grown)
-        salted = _salt()[values & 0xFFFF]
-        if values.dtype.itemsize > 2:
+        small = values.dtype.itemsize <= 2
+        salted = _salt()[values if small else values & 0xFFFF]
+        if not small:
             salted += (values >> 16).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
         salted *= _powers[0][:n]
         self._total = np.zeros(n + 1, np.uint64)
@@ -112,3 +113,13 @@ def gram_buckets(points: np.ndarray, n: int, bits: int) -> np.ndarray:
     total ^= total >> np.uint32(15)
     total *= np.uint32(0x85EBCA6B)
     return total >> np.uint32(32 - bits)
+
+
+def least_of(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of each ``width`` neighbours, by the first of them."""
+    have = 1
+    while have < width:  # spans that double until they are wide enough
+        step = min(have, width - have)
+        values = np.minimum(values[: max(0, len(values) - step)], values[step:])
+        have += step
+    return values
