@@ -110,6 +110,7 @@ def letter_triples(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 def fit_language(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang", families: dict[str, tuple[str, ...]] = FAMILIES, max_fit_rows: int = MAX_FIT_ROWS) -> LanguageModel:
     """Learns the languages that occur in ``lang_column``; rows without a language or a letter are left out.
+    Repeated texts of one id count once.
 
     An empty table gives a model that answers ``und`` to everything.
     """
@@ -129,7 +130,7 @@ def fit_language(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                 yield pa.RecordBatch.from_arrays([batch.column(0)[part], batch.column(1)[part], *columns], ["lang", "draw", "grams", "times"])
 
     drawn = rows.where(F.col("draw") < shares[F.col("lang")]).mapInArrow(describe, "lang string, draw long, grams binary, times binary")
-    sample = drawn.where("length(grams) > 0").toPandas().sort_values(["draw", "grams"], kind="stable")
+    sample = drawn.where("length(grams) > 0").distinct().toPandas().sort_values(["draw", "grams"], kind="stable")
     features = []
     for grams, times in zip(sample.grams, sample.times, strict=True):
         n = np.frombuffer(times, np.uint32)

@@ -6,8 +6,8 @@ model with hinge loss is fitted on the scaled indicators.
 
 N-grams are three characters, case and punctuation included, so that they
 carry over to words never seen; runs of one word repeated are n-grams of their own.
-The class counts cover all labelled texts. The hinge model sees a bounded
-sample of them, ``MAX_FIT_ROWS``.
+The model is fitted on a bounded sample of the labelled texts, ``MAX_FIT_ROWS``,
+and scores whole texts.
 """
 
 from __future__ import annotations
@@ -23,15 +23,14 @@ from pyspark.sql import functions as F
 
 from ridelens.llm.linear_svm import fit_hinge, fit_probability, sigmoid
 from ridelens.llm.text_arrays import Slices, batches_of, code_points, gram_buckets, words_of
-from ridelens.sources.storage import snapshot
 
 GRAM_BITS = 15
 GRAMS = 1 << GRAM_BITS
 #: Lengths of runs of one repeated word that count as n-grams.
 RUNS = (2, 3, 5, 9)
 FEATURES = GRAMS + len(RUNS)
-#: Labelled texts that the hinge model is fitted on, about; a fixed share of all if there are more.
-MAX_FIT_ROWS = 8_000
+#: Labelled texts that the model is fitted on, about; drawn by their id if there are more.
+MAX_FIT_ROWS = 16_000
 
 
 @dataclass(frozen=True)
@@ -74,11 +73,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", t
     """Learns from the texts of ``docs`` whose id has a 0 or 1 in ``labels``.
 
     NULL labels and labels of unknown ids are left out, and NULL texts count as
-    empty. Of an id labelled more than once, every label counts. If one class
-    is missing, every text scores the share of label 1 (a half without labels).
+    empty. An id labelled both ways counts as both; repeated texts of one id count once. If one class
+    is missing, every text scores about the share of label 1 (a half without labels).
     """
-    known = labels.select(F.col(id_column), F.col(label_column).cast("int").alias("_label")).where("_label IN (0, 1)")
-    rows = docs.select(F.col(id_column), F.coalesce(F.col(text_column), F.lit("")).alias("_text")).join(known, id_column)
+    known = labels.select(F.col(id_column), F.col(label_column).cast("int").alias("_label")).where("_label IN (0, 1)").distinct()
+    draw = F.pmod(F.xxhash64(id_column), F.lit(1 << 20))
+    chosen = known.where(draw < int((1 << 20) * min(1.0, max_fit_rows / max(1, known.count()))))
+    rows = docs.select(F.col(id_column), F.coalesce(F.col(text_column), F.lit("")).alias("_text"))
+    rows = rows.join(F.broadcast(chosen), id_column).select(draw.alias("draw"), "_text", "_label")  # max_fit_rows ids at most, about
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -87,34 +89,18 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", t
                 found = [f.tobytes() for f in indicators(texts[part])]
                 yield pa.RecordBatch.from_arrays([batch.column(0)[part], pa.array(found, pa.binary()), batch.column(2)[part]], ["draw", "grams", "label"])
 
-    drawn = rows.select(F.pmod(F.xxhash64(id_column), F.lit(1 << 20)).alias("draw"), "_text", "_label")
-    stored = snapshot(drawn.mapInArrow(describe, "draw long, grams binary, label int"), "quality-features")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, texts = np.zeros((2, FEATURES), np.int64), np.zeros(2, np.int64)
-        for batch in batches:
-            for grams, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                total[label, np.frombuffer(grams, np.uint16)] += 1
-                texts[label] += 1
-        place = np.append(-1, np.flatnonzero(total.any(0)))
-        both = [np.append(n, t[place[1:]]) for n, t in zip(texts, total, strict=True)]
-        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (place, *both)], ["place", "bad", "good"])
-
-    counted = stored.select("grams", "label").mapInArrow(count, "place long, bad long, good long")
-    table = counted.groupBy("place").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).toPandas()  # FEATURES + 1 rows at most
-    texts = table.loc[table.place < 0, ["bad", "good"]].sum().to_numpy()
+    sample = rows.mapInArrow(describe, "draw long, grams binary, label int").distinct().toPandas().sort_values(["draw", "grams", "label"])
+    found = [np.frombuffer(g, np.uint16) for g in sample.grams]
+    good = sample.label.to_numpy() == 1
+    texts = np.array([(~good).sum(), good.sum()])
     if not texts.all():
-        share = texts[1] / texts.sum() if texts.sum() else 0.5
-        share = min(max(share, 1e-6), 1 - 1e-6)
+        share = min(max((texts[1] + 0.5) / (texts.sum() + 1), 1e-6), 1 - 1e-6)
         return QualityModel(np.zeros(FEATURES), 0.0, 0.0, float(np.log(share / (1 - share))))
     counts = np.ones((2, FEATURES))
-    table = table[table.place >= 0]
-    counts[:, table.place] += table[["bad", "good"]].to_numpy().T
+    for grams, label in zip(found, good.astype(int), strict=True):
+        counts[label, grams] += 1
     shares = counts / (texts + 2)[:, None]
     ratio = np.log(shares[1] / shares[0])
-
-    sample = stored.where(F.col("draw") < int((1 << 20) * min(1.0, max_fit_rows / texts.sum()))).orderBy("draw", "grams").toPandas()
-    found = [np.frombuffer(g, np.uint16) for g in sample.grams]
     values = [ratio[f] / max(1.0, len(f)) ** 0.5 for f in found]
     good = sample.label.to_numpy() == 1
     held = np.arange(len(found)) % 4 == 0  # for the chances, so that they are not those of fitted texts
