@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ridelens.llm.bpe_codec import decode_documents, encode_documents
 from ridelens.llm.exact_copies import find_exact_copies
 from ridelens.llm.language import fit_language, identify_language
+from ridelens.llm.near_copies import find_near_copies
 from ridelens.llm.packing import pack_documents
 from ridelens.llm.quality import fit_quality, score_quality
 from ridelens.llm.repeated_passages import cut_repeated_passages
@@ -85,3 +86,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("digest"))
     return cut_repeated_passages(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.coalesce(F.sha2("kept_text", 256), "digest").alias("kept_sha256"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups documents whose five-word shingles overlap by 0.8 or more."""
+    return find_near_copies(read_table(spark, tables_dir, "documents"))
