@@ -15,6 +15,8 @@ from ridelens.llm.packing import pack_documents
 from ridelens.llm.quality import fit_quality, score_quality
 from ridelens.llm.repeated_passages import cut_repeated_passages
 from ridelens.llm.syncmers import compare_with_edits
+from ridelens.llm.warc import archive_pages
+from ridelens.sources.storage import snapshot
 from ridelens.sources.tables import read_table
 
 #: Vocabulary file in the tokenizer folder, and the id that ends a document in it.
@@ -91,3 +93,21 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups documents whose five-word shingles overlap by 0.8 or more."""
     return find_near_copies(read_table(spark, tables_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archives every page, reads the archives back, and returns what each page's record holds or refers to."""
+    records = archive_pages(read_table(spark, tables_dir, "pages"), "2025-01-01T00:00:00Z")
+    page = F.regexp_extract("record_id", r"(-?\d+)>", 1).try_cast("long")
+    first = F.regexp_extract("refers_to", r"(-?\d+)>", 1).try_cast("long")
+    found = records.select(page.alias("page_id"), "record_type", first.alias("refers_to"), F.octet_length("payload").cast("long").alias("size"), F.sha2("payload", 256).alias("digest"))
+    found = snapshot(found, "archived-pages")
+    held = found.where("record_type = 'response'").groupBy(F.col("page_id").alias("refers_to")).agg(F.max_by("size", "size").alias("held_size"), F.max_by("digest", "size").alias("held_digest"))
+    again = F.col("record_type") == "revisit"
+    return found.join(held, "refers_to", "left").select(
+        "page_id",
+        F.when(again, F.col("held_size")).otherwise(F.col("size")).alias("payload_bytes"),
+        F.when(again, F.col("held_digest")).otherwise(F.col("digest")).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
