@@ -219,3 +219,13 @@ def find_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: st
     named = signed.select("id", "body").join(groups, "body", "left").select("id", F.coalesce("group", "body").alias("group"))
     sizes = named.groupBy("group").agg(F.min("id").alias("group_id"), F.count("*").alias("group_size"))
     return named.join(sizes, "group").select(F.col("id").alias(id_column), "group_id", "group_size")
+
+
+def drop_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = SIMILARITY) -> DataFrame:
+    """``docs`` with one row for each group of near copies, that of the smallest id; all columns are kept.
+
+    Ids should be unique; rows that repeat the id that stays, stay too, and so do rows without an id.
+    """
+    groups = find_near_copies(docs, id_column, text_column, similarity)
+    others = groups.where(F.col(id_column) != F.col("group_id")).select(id_column)
+    return docs.join(others, id_column, "left_anti")

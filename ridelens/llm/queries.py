@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ridelens.llm.bpe_codec import decode_documents, encode_documents
 from ridelens.llm.exact_copies import find_exact_copies
 from ridelens.llm.language import fit_language, identify_language
+from ridelens.llm.licences import find_licences, fit_licences
 from ridelens.llm.near_copies import find_near_copies
 from ridelens.llm.packing import pack_documents
 from ridelens.llm.quality import fit_quality, score_quality
@@ -111,3 +112,9 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "record_type",
         "refers_to",
     )
+
+
+def licence_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finds every licence statement in the documents and names its family."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return find_licences(docs, fit_licences(docs))

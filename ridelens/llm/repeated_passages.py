@@ -191,12 +191,12 @@ def repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES) -> tuple[Dat
     return texts, union.groupBy("key").agg(F.collect_list(F.struct("start", "count")).alias("ranges"))
 
 
-def cut_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = PASSAGE_BYTES) -> DataFrame:
+def cut_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = PASSAGE_BYTES, whole_characters: bool = False) -> DataFrame:
     """``docs`` with ``kept_text``, ``n_removed`` and ``n_spans``: its UTF-8 text without repeated passages.
 
     Removes every byte covered by a string of ``length`` bytes that also starts
     elsewhere, in the same text or another. ``kept_text`` is binary, as a cut may
-    fall inside a character, and NULL where nothing is removed; ``n_spans`` counts
+    fall inside a character (with ``whole_characters``, those stay whole), and NULL where nothing is removed; ``n_spans`` counts
     the removed stretches. NULL texts count as empty. Rows that repeat both id and text are
     copies of each other. Columns of these names are replaced.
     """
@@ -214,6 +214,9 @@ def cut_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colum
                 np.add.at(depth, start, 1)
                 np.add.at(depth, start + count + length - 1, -1)
                 gone = np.cumsum(depth[:-1]) > 0
+                if whole_characters:
+                    heads = np.flatnonzero((data & 0xC0) != 0x80)
+                    gone = np.repeat(np.logical_and.reduceat(gone, heads), np.diff(np.append(heads, len(data))))
                 kept.append(data[~gone].tobytes())
                 removed.append(int(gone.sum()))
                 spans.append(int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()))
