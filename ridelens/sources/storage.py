@@ -56,7 +56,7 @@ def snapshot(df: DataFrame, purpose: str = "snapshot") -> DataFrame:
     """
     spark = df.sparkSession
     path = new_work_dir(spark, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return spark.read.parquet(path)
 
 
