@@ -40,9 +40,9 @@ DRIVER_FIELDS = {
 RIDE_FILES = r"^rides_export_.*\.csv$"
 DRIVER_FILES = r"^drivers_export_.*\.csv$"
 
-# A comma followed by an even number of double quotes up to the end of the
-# line lies outside any quoted field.
-_FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it. Commas between double quotes belong to the
+# field; a quote that is never closed reaches to the end of the line.
+_FIELD = r',((?:[^",]++|"[^"]*+(?:"|$))*+)'
 _WHOLE_NUMBER = r"^[+-]?[0-9]+$"
 _DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -62,7 +62,7 @@ def clean_field(raw: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The cleaned fields of one CSV line, as an array of text."""
-    return F.transform(F.split(line, _FIELD_SEPARATOR), clean_field)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1)), clean_field)
 
 
 def typed_value(text: Column, spark_type: str) -> Column:

@@ -66,15 +66,23 @@ def publish_table(df: DataFrame, name: str, root: str | None = None) -> DataFram
     Each call writes a new snapshot folder under the shared root and then
     points the table at it, so readers switch from one whole snapshot to the
     next and a rerun replaces the table's rows rather than adding to them.
+    A table whose columns differ from the new ones is declared anew.
     Earlier snapshots are left in place for the storage's retention policy.
+    A table that keeps its own files is an error, since replacing it would delete them.
     Returns the table as stored.
     """
     spark = df.sparkSession
     base = root or shared_root(spark)
     location = os.path.join(base, "tables", name, f"snapshot-{uuid.uuid4().hex}")
-    df.write.parquet(location)
     quoted = "`" + name.replace("`", "``") + "`"
-    if spark.catalog.tableExists(name):
+    exists = spark.catalog.tableExists(name)
+    if exists and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"table {name} keeps its own files; publish under another name")
+    df.write.parquet(location)
+    if exists and [(f.name, f.dataType) for f in spark.table(name).schema] != [(f.name, f.dataType) for f in df.schema]:
+        spark.sql(f"DROP TABLE {quoted}")  # leaves the files
+        exists = False
+    if exists:
         spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{location}'")
         spark.catalog.refreshTable(name)
     else:

@@ -19,14 +19,19 @@ from ridelens.plans.enrich import build_wide
 
 
 def ride_file_stream(
-    spark: SparkSession, source_dir: str, schema: StructType, max_files_per_trigger: int = 1
+    spark: SparkSession, source_dir: str, schema: StructType, max_files_per_trigger: int = 1000, max_file_age: str = "3650d"
 ) -> DataFrame:
     """Ride records as they land as Parquet files in ``source_dir``, oldest
-    file first."""
+    file first.
+
+    A file more than ``max_file_age`` older than the newest one is never read.
+    Spark's own default of seven days would silently skip delayed files.
+    """
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("latestFirst", "false")
+        .option("maxFileAge", max_file_age)
         .parquet(source_dir)
     )
 
