@@ -29,7 +29,7 @@ from ridelens.sources.storage import snapshot
 #: Bytes that must repeat.
 PASSAGE_BYTES = 400
 #: Bytes of the rolling hash, and how far around a cut it has to be the smallest.
-TRIGGER, REACH = 8, 32
+TRIGGER, REACH = 8, 24
 RANGES = "array<struct<start int, count int>>"
 
 
@@ -105,6 +105,23 @@ class ParsedBatch:
         return {"inner": self.slices.hashes(starts, stops).view(np.int64), "around": around.view(np.int64), "start": (at[heads[good]] - begin).astype(np.int32), "count": counts[good].astype(np.int32)}
 
 
+def first_two(text: np.ndarray, place: np.ndarray, name: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of passages that are the same in one text, the first two; they tell as much as all of them."""
+    order = np.lexsort([place, name, text])
+    text, place, name = text[order], place[order], name[order]
+    some = np.ones(len(text), bool)
+    some[2:] = (text[2:] != text[:-2]) | (name[2:] != name[:-2])
+    return text[some], place[some], name[some]
+
+
+def _alike(parsed: ParsedBatch, found: list[np.ndarray]) -> list[np.ndarray]:
+    """Places of each text's bare passages that are the same as one found to repeat (given as ``~place``)."""
+    text, place, name = parsed.bare_passages()
+    cuts = np.searchsorted(text, np.arange(1, len(found)))
+    own = zip(np.split(place, cuts), np.split(name, cuts), found, strict=True)
+    return [p[np.isin(n, n[np.isin(p, ~f[f < 0])])].astype(np.int32) for p, n, f in own]
+
+
 def _parts(texts: list[bytes]) -> Iterator[slice]:
     begin = size = 0
     for i, t in enumerate(texts):
@@ -124,8 +141,8 @@ def _lists(rows: list[dict[str, np.ndarray]]) -> pa.ListArray:
 
 def _shared(rows: DataFrame, weight: str = "1") -> DataFrame:
     """The stored ``rows`` whose ``hash`` more than one has."""
-    often = rows.groupBy("hash").agg(F.expr(f"sum({weight})").alias("n")).where("n > 1")
-    return rows.join(often, "hash", "left_semi")
+    often = rows.groupBy("hash").agg(F.expr(f"sum({weight})").alias("n")).where("n > 1").select("hash")
+    return rows.join(snapshot(often, "repeated-hashes"), "hash", "left_semi")  # stored, so that Spark may split a frequent hash
 
 
 def repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES) -> tuple[DataFrame, DataFrame]:
@@ -143,7 +160,7 @@ def repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES) -> tuple[Dat
             keys, texts = batch.column(0).to_numpy(), batch.column(1).to_pylist()
             for part in _parts(texts):
                 parsed = ParsedBatch(texts[part], length)
-                (t1, p1, h1), (t2, p2, h2) = parsed.phrases(), parsed.bare_passages()
+                (t1, p1, h1), (t2, p2, h2) = parsed.phrases(), first_two(*parsed.bare_passages())
                 columns = np.append(h1, h2).view(np.int64), keys[part][np.append(t1, t2)], np.append(p1, ~p2).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["hash", "key", "place"])
 
@@ -156,7 +173,7 @@ def repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES) -> tuple[Dat
             for part in _parts(texts):
                 parsed = ParsedBatch(texts[part], length)
                 found = [np.sort(p.values.to_numpy()) for p in batch.column(2)[part]]
-                bare = [~p[p < 0] for p in found]
+                bare = _alike(parsed, found)
                 runs = [parsed.runs(k, p) for k, p in enumerate(found)]
                 some = pa.array([bool(len(b) + len(r["start"])) for b, r in zip(bare, runs, strict=True)])
                 columns = [batch.column(0)[part], batch.column(1)[part], _lists([{"start": b, "count": np.ones(len(b), np.int32)} for b in bare]), _lists(runs)]
