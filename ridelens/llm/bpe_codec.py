@@ -16,6 +16,9 @@ from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from ridelens.llm.byte_bpe import batches_of, load_bpe
 
+#: Code points encoded at a time. Encoding and decoding run side by side in a task, so both keep small.
+ENCODE_CHARS = 1_000_000
+
 
 def _with(df: DataFrame, name: str, kind) -> StructType:
     return StructType([*df.schema.fields, StructField(name, kind, False)])
@@ -35,7 +38,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, id_column: str = "doc
         bpe = load_bpe(tokenizer_path)
         for batch in batches:
             texts = batch.column(1).to_pylist()
-            for part in batches_of(texts):
+            for part in batches_of(texts, ENCODE_CHARS):
                 ids, counts = bpe.encode_batch(texts[part])
                 ends = np.cumsum(counts) * 4
                 data = ids.astype("<u4").tobytes()
