@@ -28,7 +28,7 @@ NO_PAIR = np.int32(2**31 - 1)
 #: Odd, so that its powers can be undone modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 #: Words remembered between batches before the memory is started afresh.
-MAX_KNOWN_WORDS = 1_500_000
+MAX_KNOWN_WORDS = 300_000
 #: Code points handled at a time; a longer text is a batch of its own.
 BATCH_CHARS = 3_000_000
 
