@@ -24,7 +24,7 @@ from ridelens.plans import (
     trips,
     volume,
 )
-from ridelens.plans.enrich import build_wide, enrich_rides
+from ridelens.plans.enrich import build_ride_side, build_wide, enrich_rides
 from ridelens.sources import csv_export, landing
 from ridelens.sources.storage import new_work_dir, publish_table
 from ridelens.sources.tables import read_drivers, read_landing_lines, read_rides
@@ -38,6 +38,11 @@ def wide_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_wide(read_rides(spark, tables_dir), read_drivers(spark, tables_dir))
 
 
+def ride_side(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wide table's rows with the columns of rides only, for reports that read nothing of the drivers."""
+    return build_ride_side(read_rides(spark, tables_dir), read_drivers(spark, tables_dir))
+
+
 def enrich_rides_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleans rides, joins their drivers and derives the wide table's columns."""
     return wide_table(spark, tables_dir)
@@ -63,27 +68,27 @@ def ride_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rides_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rides per ride city, busiest first."""
-    return volume.rides_per_city(wide_table(spark, tables_dir))
+    return volume.rides_per_city(ride_side(spark, tables_dir))
 
 
 def total_net_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total net revenue, unknown if any net fare is unknown."""
-    return volume.total_net_revenue(wide_table(spark, tables_dir))
+    return volume.total_net_revenue(ride_side(spark, tables_dir))
 
 
 def weekly_avg_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean rides per active day per calendar year and ISO week."""
-    return volume.weekly_avg_rides(wide_table(spark, tables_dir))
+    return volume.weekly_avg_rides(ride_side(spark, tables_dir))
 
 
 def daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net revenue per ride date."""
-    return volume.daily_revenue(wide_table(spark, tables_dir))
+    return volume.daily_revenue(ride_side(spark, tables_dir))
 
 
 def weekly_avg_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean daily net revenue per calendar year and ISO week."""
-    return volume.weekly_avg_revenue(wide_table(spark, tables_dir))
+    return volume.weekly_avg_revenue(ride_side(spark, tables_dir))
 
 
 # Duration, distance and fares
@@ -91,7 +96,7 @@ def weekly_avg_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def avg_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean ride duration."""
-    return trips.avg_duration(wide_table(spark, tables_dir))
+    return trips.avg_duration(ride_side(spark, tables_dir))
 
 
 def shortest_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,52 +111,52 @@ def longest_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rides_at_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rides lasting exactly two minutes, other durations, unknown."""
-    return trips.rides_at_duration(wide_table(spark, tables_dir), 2.0)
+    return trips.rides_at_duration(ride_side(spark, tables_dir), 2.0)
 
 
 def rides_within_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rides lasting at most five minutes, longer, unknown."""
-    return trips.rides_within_duration(wide_table(spark, tables_dir), 5.0)
+    return trips.rides_within_duration(ride_side(spark, tables_dir), 5.0)
 
 
 def fare_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least, greatest and mean gross fare per minute."""
-    return trips.fare_per_minute(wide_table(spark, tables_dir), "gross_fare_usd")
+    return trips.fare_per_minute(ride_side(spark, tables_dir), "gross_fare_usd")
 
 
 def fare_per_km(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least, greatest and mean gross fare per kilometre."""
-    return trips.fare_per_km(wide_table(spark, tables_dir))
+    return trips.fare_per_km(ride_side(spark, tables_dir))
 
 
 def long_range_fare_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net fare spread of long-range rides."""
-    return trips.long_range_fare_spread(wide_table(spark, tables_dir))
+    return trips.long_range_fare_spread(ride_side(spark, tables_dir))
 
 
 def fare_spread_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net fare spread per ride category."""
-    return trips.fare_spread_by_category(wide_table(spark, tables_dir))
+    return trips.fare_spread_by_category(ride_side(spark, tables_dir))
 
 
 def distance_spread_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distance spread per ride category."""
-    return trips.distance_spread_by_category(wide_table(spark, tables_dir))
+    return trips.distance_spread_by_category(ride_side(spark, tables_dir))
 
 
 def duration_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean duration per ride city, longest first."""
-    return trips.duration_by_city(wide_table(spark, tables_dir))
+    return trips.duration_by_city(ride_side(spark, tables_dir))
 
 
 def distance_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean distance per ride city."""
-    return trips.distance_by_city(wide_table(spark, tables_dir))
+    return trips.distance_by_city(ride_side(spark, tables_dir))
 
 
 def avg_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Overall mean distance."""
-    return trips.avg_distance(wide_table(spark, tables_dir))
+    return trips.avg_distance(ride_side(spark, tables_dir))
 
 
 def max_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,22 +169,22 @@ def max_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rated_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rides with a rating."""
-    return ratings.rated_rides(wide_table(spark, tables_dir))
+    return ratings.rated_rides(ride_side(spark, tables_dir))
 
 
 def rating_by_weekend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean rating on weekends versus weekdays."""
-    return ratings.rating_by_weekend(wide_table(spark, tables_dir))
+    return ratings.rating_by_weekend(ride_side(spark, tables_dir))
 
 
 def rating_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean rating per ISO week number."""
-    return ratings.rating_by_week(wide_table(spark, tables_dir))
+    return ratings.rating_by_week(ride_side(spark, tables_dir))
 
 
 def rating_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and median rating per ride city."""
-    return ratings.rating_by_city(wide_table(spark, tables_dir))
+    return ratings.rating_by_city(ride_side(spark, tables_dir))
 
 
 def rating_by_locality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,27 +197,27 @@ def rating_by_locality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def discount_redemption(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rides without an effective discount and the shares."""
-    return discounts.discount_redemption(wide_table(spark, tables_dir))
+    return discounts.discount_redemption(ride_side(spark, tables_dir))
 
 
 def rating_by_discount(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rating per discount level."""
-    return discounts.rating_by_discount(wide_table(spark, tables_dir))
+    return discounts.rating_by_discount(ride_side(spark, tables_dir))
 
 
 def gross_fare_by_discount(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean gross fare per discount level."""
-    return discounts.gross_fare_by_discount(wide_table(spark, tables_dir))
+    return discounts.gross_fare_by_discount(ride_side(spark, tables_dir))
 
 
 def mean_discount_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean discount fraction per ride city."""
-    return discounts.mean_discount_by_city(wide_table(spark, tables_dir))
+    return discounts.mean_discount_by_city(ride_side(spark, tables_dir))
 
 
 def discount_usage_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each city's rides with a positive discount."""
-    return discounts.discount_usage_by_city(wide_table(spark, tables_dir))
+    return discounts.discount_usage_by_city(ride_side(spark, tables_dir))
 
 
 # Drivers
@@ -225,22 +230,22 @@ def drivers_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rides_per_driver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rides per driver."""
-    return driver_activity.rides_per_driver(wide_table(spark, tables_dir))
+    return driver_activity.rides_per_driver(ride_side(spark, tables_dir))
 
 
 def rides_per_driver_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean, least and greatest rides per driver."""
-    return driver_activity.rides_per_driver_stats(wide_table(spark, tables_dir))
+    return driver_activity.rides_per_driver_stats(ride_side(spark, tables_dir))
 
 
 def rides_per_driver_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rides per driver and day."""
-    return driver_activity.rides_per_driver_day(wide_table(spark, tables_dir))
+    return driver_activity.rides_per_driver_day(ride_side(spark, tables_dir))
 
 
 def rides_per_driver_day_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean, least and greatest rides per driver-day."""
-    return driver_activity.rides_per_driver_day_stats(wide_table(spark, tables_dir))
+    return driver_activity.rides_per_driver_day_stats(ride_side(spark, tables_dir))
 
 
 def active_days_per_driver(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -285,12 +290,12 @@ def multi_city_day_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def multi_ride_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drivers with two or more rides on some day."""
-    return driver_activity.multi_ride_drivers(wide_table(spark, tables_dir))
+    return driver_activity.multi_ride_drivers(ride_side(spark, tables_dir))
 
 
 def driver_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One activity profile per driver."""
-    return driver_activity.driver_activity_summary(wide_table(spark, tables_dir))
+    return driver_activity.driver_activity_summary(ride_side(spark, tables_dir))
 
 
 # Thresholds and combined reports
@@ -303,22 +308,22 @@ def experience_terciles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distance_terciles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distance terciles and maximum."""
-    return thresholds.distance_terciles(wide_table(spark, tables_dir))
+    return thresholds.distance_terciles(ride_side(spark, tables_dir))
 
 
 def city_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All city figures in one row per ride city."""
-    return scorecards.city_scorecard(wide_table(spark, tables_dir))
+    return scorecards.city_scorecard(ride_side(spark, tables_dir))
 
 
 def approx_rating_quartiles_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketched rating quartiles per ride city."""
-    return scorecards.approx_rating_quartiles_by_city(wide_table(spark, tables_dir))
+    return scorecards.approx_rating_quartiles_by_city(ride_side(spark, tables_dir))
 
 
 def approx_drivers_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketched distinct drivers per ride date."""
-    return scorecards.approx_drivers_per_day(wide_table(spark, tables_dir))
+    return scorecards.approx_drivers_per_day(ride_side(spark, tables_dir))
 
 
 # Relationship summaries
@@ -326,42 +331,42 @@ def approx_drivers_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fare_vs_duration_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Binned net fare against duration per category."""
-    return relationships.fare_vs_duration_by_category(wide_table(spark, tables_dir))
+    return relationships.fare_vs_duration_by_category(ride_side(spark, tables_dir))
 
 
 def fare_vs_duration_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Binned net fare against duration per city."""
-    return relationships.fare_vs_duration_by_city(wide_table(spark, tables_dir))
+    return relationships.fare_vs_duration_by_city(ride_side(spark, tables_dir))
 
 
 def fare_vs_duration_by_weekend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Binned net fare against duration, weekend versus weekday."""
-    return relationships.fare_vs_duration_by_weekend(wide_table(spark, tables_dir))
+    return relationships.fare_vs_duration_by_weekend(ride_side(spark, tables_dir))
 
 
 def fare_vs_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Binned gross fare against distance."""
-    return relationships.fare_vs_distance(wide_table(spark, tables_dir))
+    return relationships.fare_vs_distance(ride_side(spark, tables_dir))
 
 
 def fare_vs_duration_sized(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Binned gross fare against duration with mean distance."""
-    return relationships.fare_vs_duration_sized(wide_table(spark, tables_dir))
+    return relationships.fare_vs_duration_sized(ride_side(spark, tables_dir))
 
 
 def fare_duration_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least-squares line of gross fare on duration."""
-    return relationships.fare_duration_trend(wide_table(spark, tables_dir))
+    return relationships.fare_duration_trend(ride_side(spark, tables_dir))
 
 
 def fare_vs_speed_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Binned gross fare against speed times duration."""
-    return relationships.fare_vs_speed_duration(wide_table(spark, tables_dir))
+    return relationships.fare_vs_speed_duration(ride_side(spark, tables_dir))
 
 
 def speed_vs_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Binned speed against duration per category."""
-    return relationships.speed_vs_duration(wide_table(spark, tables_dir))
+    return relationships.speed_vs_duration(ride_side(spark, tables_dir))
 
 
 def rating_vs_experience(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -394,12 +399,12 @@ def profile_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def profile_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statistics of every date column of the wide table."""
-    return profiling.profile_dates(wide_table(spark, tables_dir))
+    return profiling.profile_dates(ride_side(spark, tables_dir))
 
 
 def profile_booleans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statistics of every boolean column of the wide table."""
-    return profiling.profile_booleans(wide_table(spark, tables_dir))
+    return profiling.profile_booleans(ride_side(spark, tables_dir))
 
 
 def profile_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,10 +13,8 @@ from ridelens.operators.relational import (
     dense_key,
     left_join_suffixed,
     lowercase_columns,
-    numeric_columns,
     rows_at_max,
     rows_at_min,
-    union_distinct,
     with_dense_key,
 )
 
@@ -28,12 +26,10 @@ __all__ = [
     "lowercase_columns",
     "money_total",
     "n_distinct",
-    "numeric_columns",
     "rows_at_max",
     "rows_at_min",
     "scatter_bins",
     "strict_count_where",
     "strict_sum",
-    "union_distinct",
     "with_dense_key",
 ]

@@ -6,7 +6,6 @@ from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 
 def lowercase_columns(df: DataFrame) -> DataFrame:
@@ -17,11 +16,6 @@ def lowercase_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*lowered)
 
 
-def numeric_columns(df: DataFrame) -> list[str]:
-    """Names of the integer and floating-point columns, in table order."""
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
-
-
 def left_join_suffixed(
     left: DataFrame,
     right: DataFrame,
@@ -80,8 +74,3 @@ def dense_key(order_by: Sequence[str], name: str) -> Column:
 def with_dense_key(df: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
     """Prepends ``name`` as a dense key over ``order_by``."""
     return df.select(dense_key(order_by, name), *df.columns)
-
-
-def union_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
-    """De-duplicating union by column name."""
-    return a.unionByName(b).distinct()

@@ -19,20 +19,11 @@ from pyspark.sql import functions as F
 from ridelens import functions as RF
 from ridelens.config import DEFAULT_SETTINGS, RideSettings
 from ridelens.operators.relational import left_join_suffixed, lowercase_columns
+from ridelens.sources.storage import snapshot
 
 RIDE_RENAMES = {"promo_code": "discount_name", "fare": "gross_fare_usd"}
 DRIVER_RENAMES = {"age": "age_years", "active_status": "employment_status"}
 
-# The wide table's columns, for inputs shaped like the ride and driver feeds.
-WIDE_COLUMNS = [
-    "ride_id", "driver_id", "city_ride", "date", "distance_km", "duration_min",
-    "gross_fare_usd", "rating", "discount_name", "received_at", "average_speed_kmh",
-    "ride_category", "discount_percentage", "net_fare_usd", "year", "quarter", "month",
-    "month_name", "week", "day", "day_of_week", "is_weekend", "start_date", "end_date",
-    "name", "age_years", "city_driver", "experience_years", "employment_status",
-    "average_rating", "experience_level", "state_driver_home_city", "state_ride",
-]
-
 # SQL types of the wide table's columns, in order, for inputs shaped like the feeds.
 WIDE_COLUMN_TYPES = [
     ("ride_id", "bigint"), ("driver_id", "bigint"), ("city_ride", "string"), ("date", "date"),
@@ -109,6 +100,33 @@ def build_wide(
     return enrich_drivers(joined, settings)
 
 
+def repeated_driver_ids(drivers: DataFrame) -> DataFrame:
+    """The ids listed more than once in ``drivers``, one row per listing, as ``listed_id``.
+
+    Ids are unique but for a few repeated records, so this is a small part of
+    the table. It is stored, which lets Spark choose the join by its real size.
+    """
+    per_id = lowercase_columns(drivers).groupBy("driver_id").agg(F.count(F.lit(1)).alias("n"))
+    listings = F.explode(F.sequence(F.lit(1).cast("long"), F.col("n")))
+    repeated = per_id.where(F.col("n") > 1).select(F.col("driver_id").alias("listed_id"), listings)
+    return snapshot(repeated.select("listed_id"), "repeated-drivers")
+
+
+def build_ride_side(
+    rides: DataFrame, drivers: DataFrame, settings: RideSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The rows of ``build_wide`` with the columns that come from rides alone.
+
+    Drivers matter here only where an id is listed more than once and so
+    repeats its rides. Joining just those ids spares the shuffle of all rides
+    on ``driver_id`` that a large driver table needs.
+    """
+    repeated = repeated_driver_ids(drivers)
+    enriched = enrich_rides(rides, settings)
+    joined = enriched.join(repeated, enriched["driver_id"].eqNullSafe(repeated["listed_id"]), "left")
+    return joined.drop("listed_id").withColumnRenamed("city", "city_ride")
+
+
 # Unicode white space (the White_Space property), as a regular-expression class.
 _WS = r"[\x{09}-\x{0D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 _MDY_SQL = r"^([a-z]+|[0-9]{1,2})[-/., ]+([0-9]{1,2})[-/., ]+([0-9]{4}|[0-9]{2})$"
