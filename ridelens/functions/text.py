@@ -53,9 +53,3 @@ def strip_titles(c: ColumnOrName, titles: tuple[str, ...]) -> Column:
     alternatives = "|".join(titles)
     pattern = rf"(?U)\s+({alternatives})$"
     return trim_unicode(F.regexp_replace(as_column(c), pattern, ""))
-
-
-def null_if_blank_or_na(c: ColumnOrName) -> Column:
-    """NULL for empty text or the token NA, else the text unchanged."""
-    col = as_column(c)
-    return F.when((col == F.lit("")) | (col == F.lit("NA")), F.lit(None).cast("string")).otherwise(col)

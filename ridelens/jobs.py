@@ -1,7 +1,7 @@
 """Runnable jobs: each reads the ride tables from a folder and returns a result.
 
 Every job takes ``(spark, tables_dir)``, where ``tables_dir`` holds
-``rides.parquet``, ``drivers.parquet`` and ``landing_lines.parquet``, builds
+``rides.parquet``, ``drivers.parquet``, ``ride_starts.parquet`` and ``landing_lines.parquet``, builds
 the wide ride table lazily and applies one report. Nothing is collected; the
 caller decides when to run the plan. The DataFrame-level functions in
 ``ridelens.plans`` take the wide table directly, for callers that store it
@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelens.plans import (
+    demand,
     discounts,
     driver_activity,
     profiling,
@@ -27,7 +28,7 @@ from ridelens.plans import (
 from ridelens.plans.enrich import build_ride_side, build_wide, enrich_rides
 from ridelens.sources import csv_export, landing
 from ridelens.sources.storage import new_work_dir, publish_table
-from ridelens.sources.tables import read_drivers, read_landing_lines, read_rides
+from ridelens.sources.tables import read_drivers, read_landing_lines, read_rides, read_table
 
 # Catalog table that holds the wide table built from the landing files.
 LANDING_WIDE_TABLE = "ride_wide_landing"
@@ -91,6 +92,16 @@ def weekly_avg_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return volume.weekly_avg_revenue(ride_side(spark, tables_dir))
 
 
+def revenue_by_category_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net revenue per ride category and week."""
+    return volume.revenue_by_category_week(ride_side(spark, tables_dir))
+
+
+def hourly_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rides per city, weekday and hour of day."""
+    return demand.hourly_demand(read_rides(spark, tables_dir), read_table(spark, tables_dir, "ride_starts"))
+
+
 # Duration, distance and fares
 
 
@@ -192,6 +203,11 @@ def rating_by_locality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings.rating_by_locality(wide_table(spark, tables_dir))
 
 
+def rating_by_experience_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and median rating per driver experience level."""
+    return ratings.rating_by_experience_level(wide_table(spark, tables_dir))
+
+
 # Discounts
 
 
@@ -220,6 +236,11 @@ def discount_usage_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     return discounts.discount_usage_by_city(ride_side(spark, tables_dir))
 
 
+def discount_effect_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fares with and without a discount per ride city."""
+    return discounts.discount_effect_by_city(ride_side(spark, tables_dir))
+
+
 # Drivers
 
 
@@ -301,6 +322,16 @@ def driver_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Thresholds and combined reports
 
 
+def driver_home_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drivers by the share of their rides in their home city."""
+    return driver_activity.driver_home_share(wide_table(spark, tables_dir))
+
+
+def driver_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drivers still active in the weeks after their first ride."""
+    return driver_activity.driver_retention(enrich_rides(read_rides(spark, tables_dir)))
+
+
 def experience_terciles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Experience terciles over rides."""
     return thresholds.experience_terciles(wide_table(spark, tables_dir))
@@ -455,6 +486,16 @@ def publish_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star.publish_star_schema(wide_table(spark, tables_dir))
 
 
+def star_revenue_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue by state, month and category from the star schema, with subtotals."""
+    return star.revenue_cube(star.build_star_schema(wide_table(spark, tables_dir)))
+
+
+def fact_ride_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rides and revenue without a fact row, by cause and city."""
+    return star.fact_ride_losses(ride_side(spark, tables_dir))
+
+
 # Landing files and exports
 
 

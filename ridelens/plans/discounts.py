@@ -69,6 +69,22 @@ def discount_usage_by_city(w: DataFrame) -> DataFrame:
     )
 
 
+def discount_effect_by_city(w: DataFrame) -> DataFrame:
+    """Ride counts and mean gross and net fares per ride city, for rides with
+    and without an effective discount; codes worth 0 count as none."""
+    discounted = F.coalesce(F.col("discount_percentage") > 0, F.lit(False))
+    groups = {"discounted": discounted, "undiscounted": ~discounted}
+    fares = {"gross": "gross_fare_usd", "net": "net_fare_usd"}
+    return w.groupBy("city_ride").agg(
+        *[F.count_if(rows).alias(f"{name}_rides") for name, rows in groups.items()],
+        *[
+            F.avg(F.when(rows, F.col(column))).alias(f"avg_{fare}_{name}")
+            for name, rows in groups.items()
+            for fare, column in fares.items()
+        ],
+    )
+
+
 # DuckDB statements of the reports above, over a relation ``wide``.
 DISCOUNT_REDEMPTION_SQL = """
 SELECT no_discount_code, share AS percentage_no_discount_code, 1.0 - share AS percentage_discount_code
@@ -99,3 +115,14 @@ SELECT city_ride, count(*) AS total_rides,
        100.0 * count_if(discount_percentage > 0) / count(*) AS pct_discounted_rides
 FROM wide GROUP BY city_ride
 """
+
+DISCOUNT_EFFECT_BY_CITY_SQL = """
+SELECT city_ride,
+       count(*) FILTER (discount_percentage > 0) AS discounted_rides,
+       count(*) FILTER (discount_percentage = 0) AS undiscounted_rides,
+       avg(gross_fare_usd) FILTER (discount_percentage > 0) AS avg_gross_discounted,
+       avg(net_fare_usd) FILTER (discount_percentage > 0) AS avg_net_discounted,
+       avg(gross_fare_usd) FILTER (discount_percentage = 0) AS avg_gross_undiscounted,
+       avg(net_fare_usd) FILTER (discount_percentage = 0) AS avg_net_undiscounted
+FROM wide GROUP BY city_ride
+"""

@@ -9,11 +9,12 @@ driver over its distinct values before the per-driver step.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.operators.aggregates import all_true, n_distinct
 from ridelens.operators.relational import lowercase_columns
+from ridelens.sources.storage import snapshot
 
 
 def drivers_by_status(drivers: DataFrame) -> DataFrame:
@@ -155,6 +156,56 @@ def driver_activity_summary(w: DataFrame) -> DataFrame:
     )
 
 
+def driver_home_share(w: DataFrame) -> DataFrame:
+    """Drivers per band of the share of their rides taken in their home city.
+
+    Band 0 holds shares of exactly 0 and band 11 those of exactly 1. Bands 1
+    to 10 hold the tenths between, each from its lower edge up to the next. One
+    ride with an unknown ride or home city makes a driver's band NULL.
+    """
+    at_home = F.col("city_ride") == F.col("city_driver")
+    per_driver = w.groupBy("driver_id").agg(
+        F.count(F.lit(1)).alias("rides"), F.count(at_home).alias("known"), F.count_if(at_home).alias("home")
+    )
+    band = (
+        F.when(F.col("known") < F.col("rides"), F.lit(None))
+        .when(F.col("home") == 0, 0)
+        .when(F.col("home") == F.col("rides"), 11)
+        .otherwise(F.expr("home * 10 div rides + 1"))
+    )
+    bands = per_driver.groupBy(band.cast("int").alias("band")).agg(F.count(F.lit(1)).alias("n_drivers"))
+    # At most 13 bands reach the window.
+    share = F.lit(100.0) * F.col("n_drivers") / F.sum("n_drivers").over(Window.partitionBy())
+    return bands.select("band", "n_drivers", share.alias("pct_drivers"))
+
+
+def driver_retention(rides: DataFrame) -> DataFrame:
+    """How many drivers of each starting week are active in each later week.
+
+    Weeks are named by their Monday, and weeks without an active driver are
+    listed up to the last week with rides. Reads ``driver_id`` and ``date``.
+    """
+    weeks = (
+        rides.where(F.col("driver_id").isNotNull() & F.col("date").isNotNull())
+        .select("driver_id", F.trunc("date", "week").alias("week"))
+        .distinct()
+    )
+    started = weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("driver_id")))
+    since = (F.date_diff("week", "cohort_week") / 7).cast("int").alias("weeks_since")
+    active = snapshot(started.groupBy("cohort_week", since).agg(F.count(F.lit(1)).alias("n_active")), "retention")
+
+    last_week = active.select(F.max(F.expr("date_add(cohort_week, 7 * weeks_since)"))).scalar()
+    until = (F.date_diff(last_week, F.col("cohort_week")) / 7).cast("int")
+    cohorts = active.where(F.col("weeks_since") == 0).select(
+        "cohort_week", F.explode(F.sequence(F.lit(0), until)).alias("weeks_since"), F.col("n_active").alias("n_drivers")
+    )
+    n_active = F.coalesce("n_active", F.lit(0))
+    return cohorts.join(active, ["cohort_week", "weeks_since"], "left").select(
+        "cohort_week", "weeks_since", "n_drivers", n_active.alias("n_active"),
+        (n_active / F.col("n_drivers")).alias("share_active"),
+    )
+
+
 # DuckDB statements of the reports above, over a relation ``wide`` (and the
 # raw ``drivers`` for the status count).
 def _n_distinct_sql(c: str) -> str:
@@ -228,3 +279,33 @@ JOIN (SELECT driver_id, max(n) AS max_rides_per_day, CAST(count_if(nc > 1) AS BI
       GROUP BY driver_id) AS b
 ON a.driver_id IS NOT DISTINCT FROM b.driver_id
 """
+
+DRIVER_HOME_SHARE_SQL = """
+WITH shares AS (
+  SELECT count(*) AS n, count(city_ride = city_driver) AS known, count_if(city_ride = city_driver) AS home
+  FROM wide GROUP BY driver_id
+)
+SELECT CAST(CASE WHEN known < n THEN NULL WHEN home = 0 THEN 0 WHEN home = n THEN 11
+                 ELSE home * 10 // n + 1 END AS INTEGER) AS band,
+       count(*) AS n_drivers, 100.0 * count(*) / (SELECT count(*) FROM shares) AS pct_drivers
+FROM shares GROUP BY 1
+"""
+
+DRIVER_RETENTION_SQL = """
+WITH weeks AS (
+  SELECT DISTINCT driver_id, CAST(date_trunc('week', date) AS DATE) AS week
+  FROM wide WHERE driver_id IS NOT NULL AND date IS NOT NULL
+), firsts AS (SELECT driver_id, min(week) AS cohort_week FROM weeks GROUP BY driver_id),
+sizes AS (SELECT cohort_week, count(*) AS n_drivers FROM firsts GROUP BY cohort_week),
+grid AS (
+  SELECT cohort_week, n_drivers, CAST(unnest(range(0, date_diff('day', cohort_week, (SELECT max(week) FROM weeks)) // 7 + 1)) AS INTEGER) AS weeks_since
+  FROM sizes
+)
+SELECT g.cohort_week, g.weeks_since, g.n_drivers, count(k.driver_id) AS n_active,
+       count(k.driver_id) / g.n_drivers AS share_active
+FROM grid g
+LEFT JOIN (SELECT w.driver_id, f.cohort_week, date_diff('day', f.cohort_week, w.week) // 7 AS s
+           FROM weeks w JOIN firsts f USING (driver_id)) k
+  ON k.cohort_week = g.cohort_week AND k.s = g.weeks_since
+GROUP BY 1, 2, 3
+"""

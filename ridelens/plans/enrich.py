@@ -124,7 +124,8 @@ def build_ride_side(
     repeated = repeated_driver_ids(drivers)
     enriched = enrich_rides(rides, settings)
     joined = enriched.join(repeated, enriched["driver_id"].eqNullSafe(repeated["listed_id"]), "left")
-    return joined.drop("listed_id").withColumnRenamed("city", "city_ride")
+    ride_side = joined.drop("listed_id").withColumnRenamed("city", "city_ride")
+    return ride_side.withColumn("state_ride", RF.city_to_state("city_ride", settings.city_states))
 
 
 # Unicode white space (the White_Space property), as a regular-expression class.

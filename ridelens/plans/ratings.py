@@ -61,6 +61,14 @@ def rating_by_locality(w: DataFrame) -> DataFrame:
     )
 
 
+def rating_by_experience_level(w: DataFrame) -> DataFrame:
+    """Mean and exact median rating per driver experience level; rides whose
+    driver's experience is unknown form a group of their own."""
+    return w.groupBy("experience_level").agg(
+        F.avg("rating").alias("avg_rating"), F.median("rating").alias("median_rating")
+    )
+
+
 # DuckDB statements of the reports above, over a relation ``wide``.
 RATED_RIDES_SQL = "SELECT count(rating) AS n_rated FROM wide"
 RATING_BY_WEEKEND_SQL = "SELECT is_weekend, avg(rating) AS avg_rating FROM wide GROUP BY is_weekend"
@@ -76,3 +84,8 @@ FROM (SELECT CASE WHEN city_ride = city_driver THEN 'local'
       FROM wide) AS t
 GROUP BY local_ride
 """
+
+RATING_BY_EXPERIENCE_LEVEL_SQL = """
+SELECT experience_level, avg(rating) AS avg_rating, quantile_cont(rating, 0.5) AS median_rating
+FROM wide GROUP BY experience_level
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.operators.aggregates import money_total, n_distinct
+from ridelens.operators.aggregates import MONEY_SUM_TYPE, money_total, n_distinct
 
 
 def driver_count(w: DataFrame) -> DataFrame:
@@ -67,6 +67,25 @@ def weekly_avg_revenue(w: DataFrame) -> DataFrame:
     )
 
 
+def revenue_by_category_week(w: DataFrame) -> DataFrame:
+    """Net revenue per calendar year, ISO week and ride category, in total and
+    per day with rides; undated rides are left out, unknown fares skipped.
+
+    Days are summed first, so the days of a week need no distinct count.
+    """
+    days = (
+        w.where(F.col("date").isNotNull())
+        .groupBy("date", "ride_category")
+        .agg(F.sum(F.col("net_fare_usd").cast(MONEY_SUM_TYPE)).alias("revenue"))
+    )
+    weeks = days.groupBy(F.year("date").alias("year"), F.weekofyear("date").alias("week"), "ride_category").agg(
+        money_total("revenue").alias("net_revenue"), F.count(F.lit(1)).alias("n_days")
+    )
+    return weeks.select(
+        "year", "week", "ride_category", "net_revenue", (F.col("net_revenue") / F.col("n_days")).alias("avg_revenue_per_day")
+    )
+
+
 # DuckDB statements of the reports above, over a relation ``wide`` (the wide
 # table); tests run them next to the Spark plans.
 MONEY_SUM_SQL = "coalesce(CAST(sum(CAST({c} AS DECIMAL(38,10))) AS DOUBLE), 0.0)"
@@ -108,3 +127,10 @@ SELECT CAST(year(date) AS INTEGER) AS year, CAST(week(date) AS INTEGER) AS week,
 FROM ({DAILY_REVENUE_SQL}) AS days
 GROUP BY 1, 2
 """
+
+REVENUE_BY_CATEGORY_WEEK_SQL = f"""
+SELECT CAST(year(date) AS INTEGER) AS year, CAST(week(date) AS INTEGER) AS week, ride_category,
+       {MONEY_SUM_SQL.format(c='net_fare_usd')} AS net_revenue,
+       {MONEY_SUM_SQL.format(c='net_fare_usd')} / count(DISTINCT date) AS avg_revenue_per_day
+FROM wide WHERE date IS NOT NULL GROUP BY 1, 2, 3
+"""
