@@ -1,67 +1,44 @@
 """Net revenue per ride day, kept current as ride records land.
 
-A record can land up to a month after its ride, so the running total of a
-day must stay open that long. The stream aggregates per ride day in Spark's
-state store (exactly-once, restored from the checkpoint after a stop) and,
-in update mode, emits the new total of every day a micro-batch touched. Each
-emitted total is appended to the stored result with its batch id; a batch
-replayed after a failure emits the same totals again, so the current value
-of a day is simply its total from the latest batch, and repeats are harmless.
-
-State is one row per ride day, so it grows with the calendar, not with the
-number of records: ten years of rides keep a few thousand rows. By default no
-watermark is set, because a watermark on the ride day would advance with the
-latest ride date seen, and one record dated ahead of its arrival would make
-later, legitimately late records be dropped. Callers whose feed guarantees
-ride dates never run ahead of arrival can pass ``lateness`` to let Spark
-evict the state of closed days.
+Records can land a month after their ride, so no day is ever closed. Each
+micro-batch is summed per day like any batch job, added to the stored totals,
+and written as their next version: one row per ride day, so a version stays as small as
+the calendar. Readers take the newest version. A batch that is repeated after a
+failure starts from the version before it, so nothing is counted twice.
 """
 
 from __future__ import annotations
 
+import os
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelens.config import DEFAULT_SETTINGS, RideSettings
 from ridelens.operators.aggregates import MONEY_SUM_TYPE
-from ridelens.streaming.enrich_stream import enrich_ride_stream
+from ridelens.plans.enrich import build_ride_side
 
-# Records land up to 30 days after the ride; one more day covers the time of
-# day. Pass it as ``lateness`` to bound state when ride dates are trustworthy.
-MONTH_LATENESS = "31 days"
+VERSION = ["batch_id", "written_at"]
 
 
-def daily_revenue_updates(
-    ride_stream: DataFrame,
-    drivers: DataFrame,
-    settings: RideSettings = DEFAULT_SETTINGS,
-    lateness: str | None = None,
-) -> DataFrame:
-    """Streaming running totals of net revenue per ride date (undated rides
-    left out, unknown fares skipped)."""
-    wide = enrich_ride_stream(ride_stream, drivers, settings)
-    dated = wide.where(F.col("date").isNotNull()).select(
-        F.col("date").cast("timestamp").alias("ride_day"),
-        F.col("net_fare_usd").cast(MONEY_SUM_TYPE).alias("net_fare"),
-    )
-    if lateness is not None:
-        dated = dated.withWatermark("ride_day", lateness)
-    return (
-        dated.groupBy("ride_day")
-        .agg(F.sum("net_fare").alias("revenue"))
-        .select(
-            F.to_date("ride_day").alias("date"),
-            F.coalesce(F.col("revenue"), F.lit(0)).cast("double").alias("revenue_per_day"),
-        )
-    )
+def _newest(versions: DataFrame) -> DataFrame:
+    newest = versions.select(F.max(F.struct(*VERSION))).scalar()
+    return versions.where(F.struct(*VERSION) == newest).drop(*VERSION)
 
 
-def _append_totals(table_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(table_dir)
-
-    return write
+def add_to_totals(rides: DataFrame, drivers: DataFrame, table_dir: str, batch_id: int, settings: RideSettings = DEFAULT_SETTINGS) -> None:
+    """Adds the net fares of ``rides`` to the totals stored before batch
+    ``batch_id`` and stores the result as that batch's version. Undated rides
+    are left out and unknown fares skipped. Batch 0 starts from nothing."""
+    fare = F.col("net_fare_usd").cast(MONEY_SUM_TYPE).alias("revenue")
+    totals = build_ride_side(rides, drivers, settings).where(F.col("date").isNotNull()).select("date", fare)
+    if batch_id > 0:
+        earlier = rides.sparkSession.read.parquet(table_dir).where(F.col("batch_id") < batch_id)
+        totals = totals.unionByName(_newest(earlier))
+    version = os.path.join(table_dir, f"batch_id={batch_id}", f"written_at={time.time_ns()}")
+    totals.groupBy("date").agg(F.sum("revenue").cast(MONEY_SUM_TYPE).alias("revenue")).coalesce(1).write.parquet(version)
 
 
 def run_daily_revenue(
@@ -70,16 +47,13 @@ def run_daily_revenue(
     table_dir: str,
     checkpoint_dir: str,
     settings: RideSettings = DEFAULT_SETTINGS,
-    lateness: str | None = None,
 ) -> StreamingQuery:
-    """Processes every ride available now, appends the updated day totals to
+    """Processes every ride available now, updates the day totals in
     ``table_dir`` and returns the finished query. Run again with the same
     ``checkpoint_dir`` to continue."""
     query = (
-        daily_revenue_updates(ride_stream, drivers, settings, lateness)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_append_totals(table_dir))
+        ride_stream.writeStream.option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(lambda rides, batch_id: add_to_totals(rides, drivers, table_dir, batch_id, settings))
         .trigger(availableNow=True)
         .start()
     )
@@ -88,10 +62,6 @@ def run_daily_revenue(
 
 
 def current_daily_revenue(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current net revenue of every ride day: its total from the latest
-    batch that touched it."""
-    return (
-        spark.read.parquet(table_dir)
-        .groupBy("date")
-        .agg(F.max_by("revenue_per_day", "batch_id").alias("revenue_per_day"))
-    )
+    """The current net revenue of every ride day."""
+    revenue = F.coalesce(F.col("revenue"), F.lit(0)).cast("double")
+    return _newest(spark.read.parquet(table_dir)).select("date", revenue.alias("revenue_per_day"))

@@ -7,7 +7,8 @@ import math
 
 import pytest
 
-from ridelens.plans import discounts, driver_activity, profiling, star, thresholds, trips, volume
+from ridelens.plans import demand, discounts, driver_activity, profiling, ratings, star, thresholds, trips, volume
+from ridelens.plans.enrich import build_ride_side, build_wide
 from wide_rows import wide_frame
 
 D1 = datetime.date(2024, 11, 5)
@@ -236,3 +237,102 @@ def test_correlation_matches_numpy_on_offset_columns(spark):
 def test_correlation_of_no_columns_is_empty(spark):
     df = spark.createDataFrame([("a",)], "s string")
     assert profiling.correlation_matrix(df).collect() == []
+
+
+def test_ride_side_repeats_rides_of_drivers_listed_again(spark):
+    rides = spark.createDataFrame(
+        [(1, 7, "Miami", "11/5/2024"), (2, 8, "Chicago", "11/5/2024"), (3, None, None, None), (4, 9, "", "tbd")],
+        "ride_id long, driver_id long, city string, date string",
+    ).selectExpr("*", "3D AS distance_km", "2D AS duration_min", "5D AS fare", "'SAVE20' AS promo_code")
+    drivers = spark.createDataFrame(
+        [(7, "a"), (7, "b"), (7, "b"), (8, "c"), (None, "d"), (None, "e"), (6, "f"), (6, "f")], "driver_id long, name string"
+    ).selectExpr("*", "'Miami' AS city", "30 AS age", "4 AS experience_years", "'Active' AS active_status")
+    side, wide = build_ride_side(rides, drivers), build_wide(rides, drivers)
+    assert sorted(r.ride_id for r in side.collect()) == [1, 1, 1, 2, 3, 3, 4]
+    assert sorted(map(str, side.collect())) == sorted(map(str, wide.select(side.columns).collect()))
+
+
+def test_rides_are_not_shuffled_to_repeat_them(spark):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    rides = spark.range(1000).selectExpr(
+        "id AS ride_id", "id AS driver_id", "'Miami' AS city", "'11/5/2024' AS date", "3D AS distance_km", "2D AS duration_min", "5D AS fare", "'' AS promo_code"
+    )
+    drivers = spark.range(100_000).selectExpr("greatest(id, 1) AS driver_id", "'Miami' AS city")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100000")  # less than all drivers, more than the repeated ones
+    try:
+        side = build_ride_side(rides, drivers)
+        plan = side._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    assert side.count() == 1001
+
+
+def test_numeric_profile_matches_numpy(spark):
+    import numpy as np
+
+    random = np.random.default_rng(5)
+    values = [(i * 3, float(random.choice([1.5, 2.0, 7.25])), None) for i in range(997)] + [(None, None, None)]
+    df = spark.createDataFrame(values, "id long, few double, none double").repartition(5)
+    rows = {r["column"]: r for r in profiling.profile_numeric(df).collect()}
+    for k, name in enumerate(["id", "few"]):
+        known = np.array([v[k] for v in values[:-1]], float)
+        r = rows[name]
+        assert r["n_missing"] == 1 and r["complete_rate"] == pytest.approx(997 / 998)
+        assert (r["mean"], r["sd"]) == pytest.approx((known.mean(), known.std(ddof=1)))
+        assert [r[p] for p in ("p0", "p25", "p50", "p75", "p100")] == pytest.approx(list(np.quantile(known, [0, 0.25, 0.5, 0.75, 1])))
+    assert tuple(rows["none"]) == ("none", 998, 0.0) + (None,) * 7
+    assert [r["n_missing"] for r in profiling.profile_numeric(df.limit(0)).collect()] == [0, 0, 0]
+
+
+def test_string_profile(spark):
+    df = spark.createDataFrame([("é1", None), ("", None), ("  ", None), ("  ", None), (None, None)], "a string, b string")
+    rows = [tuple(r) for r in profiling.profile_strings(df).collect()]
+    assert rows == [("a", 1, pytest.approx(0.8), 0, 2, 1, 2, 3), ("b", 5, 0.0, None, None, 0, 0, 0)]
+    assert [tuple(r) for r in profiling.profile_strings(df.limit(0)).collect()][0] == ("a", 0, None, None, None, 0, 0, 0)
+
+
+def test_home_share_bands(spark):
+    def rides(driver: int, home: int, away: int, unknown: int = 0) -> list[dict]:
+        cities = ["Miami"] * home + ["Chicago"] * away + [None] * unknown
+        return [{"driver_id": driver, "city_driver": "Miami", "city_ride": c} for c in cities]
+
+    rows = rides(1, 0, 2) + rides(2, 3, 0) + rides(3, 3, 7) + rides(4, 1, 99) + rides(5, 5, 0, 1)
+    found = {r["band"]: (r["n_drivers"], r["pct_drivers"]) for r in driver_activity.driver_home_share(wide_frame(spark, rows)).collect()}
+    assert found == dict.fromkeys([0, 11, 4, 1, None], (1, 20.0))
+
+
+def test_retention_lists_weeks_without_rides(spark):
+    day = datetime.date(2024, 12, 30)  # a Monday
+    later = day + datetime.timedelta(days=20)
+    rows = [{"driver_id": d, "date": on} for d, on in [(1, day), (1, day), (2, day), (1, later), (3, later), (None, day), (4, None)]]
+    found = sorted(tuple(r) for r in driver_activity.driver_retention(wide_frame(spark, rows)).collect())
+    last = day + datetime.timedelta(days=14)
+    assert found == [(day, 0, 2, 2, 1.0), (day, 1, 2, 0, 0.0), (day, 2, 2, 1, 0.5), (last, 0, 1, 1, 1.0)]
+
+
+def test_hourly_demand_counts_rides_once_and_empty_hours(spark):
+    rides = spark.createDataFrame([(1, "Miami"), (1, "Miami"), (2, None), (3, "Chicago"), (4, "Chicago")], "ride_id long, city string")
+    starts = spark.createDataFrame(
+        [(1, "2025-01-06 08:30:00Z"), (2, "2025-01-13 23:59:59Z"), (3, None)], "ride_id long, t string"
+    ).selectExpr("ride_id", "CAST(t AS timestamp) AS started_at")
+    rows = demand.hourly_demand(rides, starts).collect()
+    assert len(rows) == 2 * 168
+    assert sorted((str(r.city_ride), r.day_of_week, r.hour, r.n_rides, r.avg_rides) for r in rows if r.n_rides) == [
+        ("Miami", "monday", 8, 1, 0.5), ("None", "monday", 23, 1, 0.5)
+    ]
+
+
+def test_experience_and_discount_groups(spark):
+    w = wide_frame(
+        spark,
+        [
+            {"experience_level": "mid", "rating": 4.0, "city_ride": "Miami", "discount_percentage": 0.5, "gross_fare_usd": 10.0, "net_fare_usd": 5.0},
+            {"experience_level": "mid", "rating": 1.0, "city_ride": "Miami", "discount_percentage": 0.0, "gross_fare_usd": 8.0, "net_fare_usd": 8.0},
+            {"experience_level": None, "rating": None, "city_ride": None, "discount_percentage": 0.0},
+        ],
+    )
+    assert {tuple(r) for r in ratings.rating_by_experience_level(w).collect()} == {("mid", 2.5, 2.5), (None, None, None)}
+    assert {tuple(r) for r in discounts.discount_effect_by_city(w).collect()} == {
+        ("Miami", 1, 1, 10.0, 5.0, 8.0, 8.0), (None, 0, 1, None, None, None, None)
+    }

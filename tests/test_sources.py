@@ -11,6 +11,7 @@ import pytest
 from ridelens.sources.landing import read_drivers_csv, read_rides_csv
 from ridelens.sources.storage import publish_table
 from ridelens.streaming.enrich_stream import ride_file_stream
+from ridelens.streaming.revenue_stream import add_to_totals, current_daily_revenue
 
 
 def landing(spark, name: str, *lines: str):
@@ -84,3 +85,20 @@ def test_stream_reads_files_much_older_than_the_newest(spark):
     assert run() == [1]
     land(2, 40)
     assert run() == [1, 2]
+
+
+def test_revenue_of_a_repeated_batch_counts_once(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "revenue")
+    schema = "ride_id long, driver_id long, city string, date string, distance_km double, duration_min double, fare double, rating double, promo_code string, received_at timestamp"
+    drivers = spark.createDataFrame([(1, "Miami"), (2, "Miami"), (2, "Miami")], "driver_id long, city string")
+
+    def land(batch_id: int, *rides: tuple) -> dict:
+        rows = [(i, driver, "Miami", date, 1.0, 1.0, fare, None, None, None) for i, (driver, date, fare) in enumerate(rides)]
+        add_to_totals(spark.createDataFrame(rows, schema), drivers, table, batch_id)
+        return {str(r.date): r.revenue_per_day for r in current_daily_revenue(spark, table).collect()}
+
+    assert land(0, (1, "11/5/2024", 10.0), (2, "11/6/2024", 1.5), (1, "tbd", 9.0)) == {"2024-11-05": 10.0, "2024-11-06": 3.0}
+    later = [(None, "11/5/2024", 2.0), (1, "11/7/2024", None)]
+    wanted = {"2024-11-05": 12.0, "2024-11-06": 3.0, "2024-11-07": 0.0}
+    assert land(1, *later) == wanted
+    assert land(1, *later) == wanted
