@@ -21,7 +21,7 @@ def parse_mdy(c: ColumnOrName) -> Column:
     """Turns month-day-year text into a date; anything else becomes NULL.
 
     Accepts ``11/5/2024``, ``11-05-2024``, ``11.05.2024``, ``11/5/24``,
-    ``November 5 2024`` and ``Nov 5, 2024``. Two-digit years are read as 20xx.
+    ``November 5 2024``, ``Nov 5, 2024`` and ``Sept 5, 2024``. Two-digit years are read as 20xx.
     Impossible dates such as ``2/30/2025`` or ``13/40/2024`` give NULL.
 
     One regular expression checks the shape and reorders the parts; the
@@ -29,7 +29,7 @@ def parse_mdy(c: ColumnOrName) -> Column:
     values give NULL without failing the query.
     """
     text = F.lower(trim_unicode(as_column(c)))
-    ymd = F.regexp_replace(text, _MDY, _YMD_REWRITE)
+    ymd = F.replace(F.regexp_replace(text, _MDY, _YMD_REWRITE), F.lit("-sept-"), F.lit("-sep-"))
     return F.when(text.rlike(_MDY), F.coalesce(*[F.try_to_date(ymd, f) for f in YMD_FORMATS]))
 
 

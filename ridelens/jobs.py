@@ -11,6 +11,7 @@ once and run many reports.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridelens.plans import (
     demand,
@@ -25,6 +26,7 @@ from ridelens.plans import (
     trips,
     volume,
 )
+from ridelens.plans.driver_history import extend_history
 from ridelens.plans.enrich import build_ride_side, build_wide, enrich_rides
 from ridelens.sources import csv_export, landing
 from ridelens.sources.storage import new_work_dir, publish_table
@@ -32,6 +34,8 @@ from ridelens.sources.tables import read_drivers, read_landing_lines, read_rides
 
 # Catalog table that holds the wide table built from the landing files.
 LANDING_WIDE_TABLE = "ride_wide_landing"
+# Catalog table that holds every version of the drivers' attributes.
+DRIVER_VERSIONS_TABLE = "driver_versions"
 
 
 def wide_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -509,6 +513,21 @@ def read_drivers_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.read_drivers_csv(read_landing_lines(spark, tables_dir))
 
 
+def landing_problems(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Everything in the landing CSV files that can't be read cleanly."""
+    return landing.landing_problems(read_landing_lines(spark, tables_dir))
+
+
+def driver_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores the versions of every driver as the catalog table
+    ``driver_versions``: first from the drivers table, then from the landing files."""
+    first = read_drivers(spark, tables_dir).withColumn("loaded_from", F.lit("drivers"))
+    stored = publish_table(extend_history(first), DRIVER_VERSIONS_TABLE)
+    lines = read_landing_lines(spark, tables_dir)
+    newer = landing.read_landing_csv(lines, landing.DRIVER_FILES, landing.DRIVER_FIELDS, keep=["file_name"])
+    return publish_table(extend_history(newer.withColumnRenamed("file_name", "loaded_from"), stored), DRIVER_VERSIONS_TABLE)
+
+
 def landing_to_wide_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Builds the wide table from the landing files and stores it as the
     catalog table ``ride_wide_landing``, replacing its earlier contents."""

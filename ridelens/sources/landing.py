@@ -12,9 +12,12 @@ file are never gathered in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridelens.functions.dates import parse_mdy
 from ridelens.functions.text import trim_unicode
 
 # Columns of the ride and driver exports, with the type each is read as.
@@ -74,28 +77,71 @@ def typed_value(text: Column, spark_type: str) -> Column:
     return text
 
 
-def read_landing_csv(lines: DataFrame, file_pattern: str, fields: dict[str, str]) -> DataFrame:
+def _lines_with_header(lines: DataFrame, file_pattern: str) -> DataFrame:
+    """The lines after the header in the matching files, with their cleaned
+    ``fields`` and the lower-cased names of their file's ``header``."""
+    files = lines.where(F.col("file_name").rlike(file_pattern))
+    headers = files.where(F.col("line_no") == 1).select(
+        "file_name", F.transform(split_fields(F.col("line")), lambda h: F.lower(h)).alias("header")
+    )
+    data = files.where(F.col("line_no") > 1).withColumn("fields", split_fields(F.col("line")))
+    return data.join(headers, "file_name")
+
+
+def _field(name: str) -> Column:
+    """The cleaned text of column ``name``; NULL if the header or the line lacks it."""
+    pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
+    return F.when(pos > 0, F.try_element_at(F.col("fields"), pos))
+
+
+def _is_blank(line: Column) -> Column:
+    return trim_unicode(line) == F.lit("")
+
+
+def read_landing_csv(lines: DataFrame, file_pattern: str, fields: dict[str, str], keep: Sequence[str] = ()) -> DataFrame:
     """Reads the files whose name matches ``file_pattern`` into typed rows.
 
     Columns are bound by lower-cased header name, never by position; unknown
     columns are ignored and a missing column or a short line gives NULL.
     Blank lines give no row; every other data line gives one, repeats kept.
+    The columns of ``lines`` named in ``keep`` follow the fields.
     """
-    files = lines.where(F.col("file_name").rlike(file_pattern))
-    headers = files.where(F.col("line_no") == 1).select(
-        F.col("file_name").alias("__file"),
-        F.transform(split_fields(F.col("line")), lambda h: F.lower(h)).alias("__header"),
-    )
-    data = files.where((F.col("line_no") > 1) & (trim_unicode(F.col("line")) != F.lit(""))).select(
-        "file_name", split_fields(F.col("line")).alias("__fields")
-    )
-    bound = data.join(headers, data["file_name"] == headers["__file"], "inner")
-    out = []
+    bound = _lines_with_header(lines.where((F.col("line_no") == 1) | ~_is_blank(F.col("line"))), file_pattern)
+    return bound.select(*[typed_value(_field(name), t).alias(name) for name, t in fields.items()], *keep)
+
+
+def landing_problems(lines: DataFrame) -> DataFrame:
+    """One row for everything in the ride and driver files that can't be read cleanly.
+
+    Whole lines: ``blank_line``, ``open_quote``, ``missing_fields`` and
+    ``extra_fields``. Single fields, with their column and text:
+    ``bad_number`` and ``bad_date``. A line may have several problems.
+    """
+    rides = _problems_in(lines, RIDE_FILES, RIDE_FIELDS, dates=["date"])
+    return rides.unionByName(_problems_in(lines, DRIVER_FILES, DRIVER_FIELDS, dates=[]))
+
+
+def _problems_in(lines: DataFrame, file_pattern: str, fields: dict[str, str], dates: list[str]) -> DataFrame:
+    line = F.col("line")
+
+    def problem(name: str, found: Column, column: str | None = None) -> Column:
+        value = F.lit(None).cast("string") if column is None else _field(column)
+        where = F.lit(column).cast("string").alias("column_name")
+        return F.when(found, F.struct(F.lit(name).alias("problem"), where, value.alias("value")))
+
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    n_fields, n_columns = F.size("fields"), F.size("header")
+    checks = [
+        problem("open_quote", quotes % 2 == 1),
+        problem("missing_fields", n_fields < n_columns),
+        problem("extra_fields", n_fields > n_columns),
+    ]
     for name, spark_type in fields.items():
-        pos = F.array_position(F.col("__header"), F.lit(name)).cast("int")
-        text = F.when(pos > 0, F.try_element_at(F.col("__fields"), pos))
-        out.append(typed_value(text, spark_type).alias(name))
-    return bound.select(*out)
+        if spark_type != "string":
+            checks.append(problem("bad_number", _field(name).isNotNull() & typed_value(_field(name), spark_type).isNull(), name))
+    checks += [problem("bad_date", _field(name).isNotNull() & parse_mdy(_field(name)).isNull(), name) for name in dates]
+    found = F.when(_is_blank(line), F.array(problem("blank_line", F.lit(True)))).otherwise(F.array_compact(F.array(*checks)))
+    return _lines_with_header(lines, file_pattern).select("line_id", "file_name", "line_no", F.inline(found))
 
 
 def read_rides_csv(lines: DataFrame) -> DataFrame:

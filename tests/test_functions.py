@@ -16,7 +16,7 @@ def _one_column(spark, values, spark_type, expr):
 
 
 def test_parse_mdy_accepts_the_feed_formats(spark):
-    good = ["11/5/2024", "11-05-2024", "11/5/24", "November 5 2024", "Nov 5, 2024", "11.05.2024", " 11/5/2024 "]
+    good = ["11/5/2024", "11-05-2024", "11/5/24", "November 5 2024", "Nov 5, 2024", "11.05.2024", "NOV 05 24", " 11/5/2024 "]
     assert _one_column(spark, good, "string", RF.parse_mdy) == [datetime.date(2024, 11, 5)] * len(good)
 
 
@@ -114,3 +114,7 @@ def test_local_ride(spark):
 def test_blank_detection_covers_unicode_space(spark):
     values = [None, "", " ", "\t", " ", "x", " x "]
     assert _one_column(spark, values, "string", RF.is_blank) == [True, True, True, True, True, False, False]
+
+
+def test_parse_mdy_accepts_four_letter_september(spark):
+    assert _one_column(spark, ["Sept 5, 2024", "sep 5 24", "September 5, 2024"], "string", RF.parse_mdy) == [datetime.date(2024, 9, 5)] * 3

@@ -7,8 +7,10 @@ import tempfile
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
-from ridelens.sources.landing import read_drivers_csv, read_rides_csv
+from ridelens.plans.driver_history import extend_history
+from ridelens.sources.landing import landing_problems, read_drivers_csv, read_rides_csv
 from ridelens.sources.storage import publish_table
 from ridelens.streaming.enrich_stream import ride_file_stream
 from ridelens.streaming.revenue_stream import add_to_totals, current_daily_revenue
@@ -102,3 +104,42 @@ def test_revenue_of_a_repeated_batch_counts_once(spark):
     wanted = {"2024-11-05": 12.0, "2024-11-06": 3.0, "2024-11-07": 0.0}
     assert land(1, *later) == wanted
     assert land(1, *later) == wanted
+
+
+def test_landing_problems(spark):
+    rides = landing(
+        spark, "rides_export_000001.csv", "Date,RIDE_ID,Notes,Fare",
+        "11/5/2024,1,,2.5", " ", '2/30/2025,x,"open, 3', "NA,2,,1,5", ',"", ,1e',
+    )
+    drivers = landing(spark, "drivers_export_000001.csv", "Driver_ID,Age", "1,2.5", "2").withColumn("line_id", F.col("line_id") + 100)
+    found = {(r.line_id, r.problem, r.column_name, r.value) for r in landing_problems(rides.union(drivers)).collect()}
+    assert found == {
+        (2, "blank_line", None, None),
+        (3, "bad_date", "date", "2/30/2025"), (3, "bad_number", "ride_id", "x"), (3, "open_quote", None, None), (3, "missing_fields", None, None),
+        (4, "extra_fields", None, None),
+        (5, "bad_number", "fare", "1e"),
+        (101, "bad_number", "age", "2.5"), (102, "missing_fields", None, None),
+    }
+
+
+def test_driver_history_keeps_changes_only(spark):
+    def load(*rows: tuple):
+        return spark.createDataFrame(
+            [(i, name, age, "Miami", None, "Active", source) for i, name, age, source in rows],
+            "driver_id long, name string, age int, city string, experience_years int, active_status string, loaded_from string",
+        )
+
+    def versions(history) -> list[tuple]:
+        return sorted((r.driver_id, r.version, r.name, r.age, r.loaded_from, r.is_current) for r in history.collect())
+
+    base = load((1, " Ann ", 30, "drivers"), (1, "Ann", None, "drivers"), (2, "NA", 40, "drivers"), (None, "x", 1, "drivers"))
+    newer = load((1, "Ann", 30, "e1"), (1, "Ann", 31, "e2"), (1, "Ann", 30, "e3"), (2, "", 40, "e2"), (3, "Cy", 5, "e2"))
+    first = extend_history(base)
+    assert versions(first) == [(1, 1, "Ann", 30, "drivers", True), (2, 1, None, 40, "drivers", True)]
+    wanted = [
+        (1, 1, "Ann", 30, "drivers", False), (1, 2, "Ann", 31, "e2", False), (1, 3, "Ann", 30, "e3", True),
+        (2, 1, None, 40, "drivers", True), (3, 1, "Cy", 5, "e2", True),
+    ]
+    assert versions(extend_history(newer, first)) == wanted
+    assert versions(extend_history(base.union(newer))) == wanted
+    assert versions(extend_history(newer.where("loaded_from = 'e3'"), extend_history(newer, first))) == wanted
