@@ -37,8 +37,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cuts passages of 400 bytes or more that occur more than once; ``n_chars`` follows the text."""
-    cut = cut_repeated_passages(docs, whole_characters=True)
+    """Cuts passages of more than 50 words, or of 400 bytes or more, that occur more than once; ``n_chars`` follows the text."""
+    cut = cut_repeated_passages(docs, whole_characters=True, words=51)
     text = F.col("kept_text").cast("string")
     changed = F.col("kept_text").isNotNull()
     return cut.withColumns({"text": F.when(changed, text).otherwise(F.col("text")), "n_chars": F.when(changed, F.length(text)).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)}).select(docs.columns)

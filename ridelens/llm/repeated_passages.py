@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.llm.text_arrays import BATCH_CHARS, Slices, least_of, mix64, ragged
+from ridelens.llm.text_arrays import BATCH_CHARS, Slices, code_points, least_of, mix64, ragged, words_of
 from ridelens.sources.storage import snapshot
 
 #: Bytes that must repeat.
@@ -208,18 +208,95 @@ def repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES) -> tuple[Dat
     return texts, union.groupBy("key").agg(F.collect_list(F.struct("start", "count")).alias("ranges"))
 
 
-def cut_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = PASSAGE_BYTES, whole_characters: bool = False) -> DataFrame:
+class WordPassages:
+    """Every passage of ``words`` words in some UTF-8 texts, from the first letter to the last.
+
+    ``text`` has the number of each passage's text, ``least`` the least hash of
+    the shorter word runs inside, which equal passages have in common.
+    """
+
+    def __init__(self, texts: list[bytes], words: int):
+        points, bounds = code_points([t.decode(errors="surrogateescape") for t in texts])
+        self.starts, self.ends, firsts = words_of(points, bounds)
+        self.words, self.slices = words, Slices(points)
+        text = np.repeat(np.arange(len(texts)), np.diff(firsts))
+        n, run = max(0, len(text) - words + 1), (words + 1) // 2
+        self.reach = words - run + 1
+        self.runs = self.slices.hashes(self.starts[: n + self.reach - 1], self.ends[run - 1 :]) if n else np.empty(0, np.uint64)
+        self.inside = text[:n] == text[words - 1 :] if n else np.empty(0, bool)
+        self.text_of, self.text, self.least = text, text[:n], least_of(self.runs, self.reach)
+        sizes = 1 + (points >= 0x80) + (points >= 0x800) + (points >= 0x10000)
+        sizes[points >> 11 == 0xD800 >> 11] = 1  # a byte that is not UTF-8
+        self.offsets = np.append(0, np.cumsum(sizes))
+        self.begins = self.offsets[bounds]
+
+    def marks(self) -> tuple[np.ndarray, np.ndarray]:
+        """Text and hash of the word runs that are the least of a passage, about one in thirteen words for 51."""
+        if not self.inside.any():
+            return np.empty(0, np.int64), np.empty(0, np.uint64)
+        edge = np.zeros(self.reach - 1, np.uint64)
+        most = ~least_of(~np.concatenate([edge, np.where(self.inside, self.least, np.uint64(0)), edge]), self.reach)
+        at = np.flatnonzero(most == self.runs)
+        return self.text_of[at], self.runs[at]
+
+    def passages(self, marks: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Text, hash, start and stop (in bytes) of the passages whose least word run is among the ``marks`` of their text."""
+        cuts = np.searchsorted(self.text, np.arange(1, len(marks)))
+        known = np.concatenate([np.isin(part, m) for part, m in zip(np.split(self.least, cuts), marks, strict=True)])
+        at = np.flatnonzero(known & self.inside)
+        text, start, stop = self.text[at], self.starts[at], self.ends[at + self.words - 1]
+        return text, self.slices.hashes(start, stop), self.offsets[start] - self.begins[text], self.offsets[stop] - self.begins[text]
+
+
+def repeated_word_passages(docs: DataFrame, words: int) -> DataFrame:
+    """``key``, ``start`` and ``stop`` (in bytes) of each passage of ``words`` words in ``docs`` that also starts elsewhere.
+
+    ``docs`` has ``key`` and binary ``text``. Passages are compared only where
+    a shorter word run inside, picked by its hash, is repeated too.
+    """
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, texts = batch.column(0).to_numpy(), batch.column(1).to_pylist()
+            for part in _parts(texts):
+                text, name = WordPassages(texts[part], words).marks()
+                yield pa.RecordBatch.from_arrays([pa.array(name.view(np.int64)), pa.array(keys[part][text])], ["hash", "key"])
+
+    marks = snapshot(docs.mapInArrow(mark, "hash long, key long"), "word-runs")
+    known = _shared(marks).groupBy("key").agg(F.collect_set("hash").alias("marks"))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, texts = batch.column(0).to_numpy(), batch.column(1).to_pylist()
+            for part in _parts(texts):
+                own = [m.values.to_numpy().view(np.uint64) for m in batch.column(2)[part]]
+                text, name, start, stop = WordPassages(texts[part], words).passages(own)
+                columns = name.view(np.int64), keys[part][text], start.astype(np.int32), stop.astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["hash", "key", "start", "stop"])
+
+    suspects = docs.join(known, "key").select("key", "text", "marks")
+    return _shared(snapshot(suspects.mapInArrow(find, "hash long, key long, start int, stop int"), "word-passages")).select("key", "start", "stop")
+
+
+def cut_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = PASSAGE_BYTES, whole_characters: bool = False, words: int | None = None) -> DataFrame:
     """``docs`` with ``kept_text``, ``n_removed`` and ``n_spans``: its UTF-8 text without repeated passages.
 
     Removes every byte covered by a string of ``length`` bytes that also starts
-    elsewhere, in the same text or another. ``kept_text`` is binary, as a cut may
+    elsewhere, in the same text or another; with ``words``, also every passage of so many
+    words that does, however short. ``kept_text`` is binary, as a cut may
     fall inside a character (with ``whole_characters``, those stay whole), and NULL where nothing is removed; ``n_spans`` counts
     the removed stretches. NULL texts count as empty. Rows that repeat both id and text are
     copies of each other. Columns of these names are replaced.
     """
     text = F.coalesce(F.col(text_column), F.lit("")).cast("binary")
     rows = docs.drop("kept_text", "n_removed", "n_spans").withColumn("_key", F.xxhash64(F.col(id_column), F.col(text_column)))
-    texts, ranges = repeated_passages(rows.select(F.col("_key").alias("key"), text.alias("text")), length)
+    keyed = rows.select(F.col("_key").alias("key"), text.alias("text"))
+    texts, ranges = repeated_passages(keyed, length)
+    if words:
+        # A range covers start to start + count + length - 1, so the count of a shorter passage is negative.
+        worded = repeated_word_passages(keyed, words).select("key", "start", (F.col("stop") - F.col("start") - (length - 1)).alias("count"))
+        both = ranges.select("key", F.inline("ranges")).union(worded)
+        texts, ranges = keyed, both.groupBy("key").agg(F.collect_list(F.struct("start", "count")).alias("ranges"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from collections import Counter
 
 import numpy as np
@@ -11,7 +12,7 @@ from llm.conftest import prose
 from ridelens.llm.components import connected_groups
 from ridelens.llm.exact_copies import drop_exact_copies, find_exact_copies, golomb_decode, golomb_encode
 from ridelens.llm.near_copies import _likeness, _numbered, bag_signatures, drop_near_copies, find_near_copies, shingles
-from ridelens.llm.repeated_passages import cut_repeated_passages
+from ridelens.llm.repeated_passages import cut_repeated_passages, repeated_word_passages
 
 
 def ordered(rows) -> list[tuple]:
@@ -110,3 +111,34 @@ def test_repeated_passages(spark, odd_docs, no_docs):
     for r in cut_repeated_passages(odd_docs, whole_characters=True).where("kept_text IS NOT NULL").collect():
         bytes(r.kept_text).decode()
     assert cut_repeated_passages(no_docs).count() == 0
+
+
+def test_repeated_passages_of_over_50_words(spark):
+    import corpus_pipeline
+
+    # Invented texts: 51 words of two or three letters are far shorter than 400 bytes.
+    short = " ".join(f"{a}{b}é"[: 2 + (a == "c")] for a in "abcdefghi" for b in "klmnop")
+    shared, fewer = " ".join(short.split()[:51]), " ".join(short[::-1].split()[:50])
+    long_words = " ".join(w * 12 for w in prose(200, 40).split())[:450]
+    texts = [f"{prose(30, 41)} ({shared}). {prose(30, 42)}", f"{shared}\n{prose(20, 43)}", f"{prose(9, 44)}: {fewer}", f"{fewer}; {prose(9, 45)}", f"Éa {long_words}", f"Ob {long_words}", "", None]
+    docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long").repartition(3)
+    found = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.cut_shared_passages(spark, docs, "").collect()}
+    wanted = [t and t.replace(shared, "") for t in texts]
+    wanted[4:6] = ["Éa", "Ob"]
+    assert len(shared.encode()) < 200 and len(long_words.split()) < 51
+    assert found == {i: (t, len(t or "")) for i, t in enumerate(wanted)}
+
+
+def test_repeated_word_passages_equal_brute_force(spark, odd_docs):
+    words = 7
+    rows = [(i, (r.text or "").encode()) for i, r in enumerate(odd_docs.collect())]
+    rows.append((99, ("é b " * 30 + "ab\n" * 9).encode()))
+    places = []
+    for i, text in rows:
+        spans = [(m.start(), m.end()) for m in re.finditer(r"[^\W_]+", text.decode())]
+        size = [len(text.decode()[:k].encode()) for k in range(len(text.decode()) + 1)] if len(text) < 9000 else None
+        places += [(i, size[a], size[b], text[size[a] : size[b]]) for (a, _), (_, b) in zip(spans, spans[words - 1 :], strict=False)] if size else []
+    count = Counter(p[3] for p in places)
+    docs = spark.createDataFrame([(i, bytearray(t)) for i, t in rows if len(t) < 9000], "key long, text binary").repartition(3)
+    found = ordered(repeated_word_passages(docs, words).collect())
+    assert found == ordered(p[:3] for p in places if count[p[3]] > 1) and found
