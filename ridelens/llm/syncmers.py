@@ -6,6 +6,12 @@ stretch is one depends on its own characters alone, so an unchanged passage has
 syncmers in every document and they serve as anchors: a fingerprint lists their
 hashes in the order of the text, and two fingerprints are matched by the anchors
 that they share in the same order.
+
+Syncmers are too far apart for short texts, where an unchanged half may hold none.
+These have an anchor for every character instead: the ``GRAM`` characters that end
+with it, or fewer at the beginning. Texts of middling length have both kinds, so
+that they can be matched with shorter and with longer ones; the last bit of an
+anchor tells its kind, 1 for a short text's.
 """
 
 from __future__ import annotations
@@ -20,16 +26,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.llm.text_arrays import Slices, batches_of, code_points, least_of, mix64
+from ridelens.llm.text_arrays import Slices, batches_of, code_points, least_of, mix64, ragged
 
 SYNCMER, INNER = 32, 8
+#: Characters of a short text's anchors, and the length from which half a text always holds a syncmer.
+GRAM, SHORT = 5, 2 * (2 * SYNCMER - INNER - 1)
 
 
 def fingerprints(texts: list[str]) -> list[np.ndarray]:
-    """Hashes of each text's closed syncmers, in order.
+    """Hashes of each text's anchors, in order.
 
-    A text that has none, such as one shorter than a syncmer, has its own hash as
-    the only anchor; an empty text has no anchor.
+    Texts of ``SHORT`` characters or more have their closed syncmers, and those under
+    twice ``SHORT`` have one for every character; an empty text has no anchor.
     """
     points, bounds = code_points(texts)
     slices = Slices(points)
@@ -39,20 +47,34 @@ def fingerprints(texts: list[str]) -> list[np.ndarray]:
     n = len(least)
     at = np.flatnonzero((least == inner[:n]) | (least == inner[window - 1 : window - 1 + n])) if n else np.empty(0, np.int64)
     text = np.searchsorted(bounds, at, "right") - 1
-    inside = at + SYNCMER <= bounds[text + 1]
-    at, text = at[inside], text[inside]
-    anchors = (slices.hashes(at, at + SYNCMER) >> np.uint64(32)).astype(np.uint32)
-    own = (slices.hashes(bounds[:-1], bounds[1:]) >> np.uint64(32)).astype(np.uint32)
-    found = np.split(anchors, np.searchsorted(text, np.arange(1, len(texts))))
-    return [f if len(f) or a == b else own[i : i + 1] for i, (f, a, b) in enumerate(zip(found, bounds[:-1], bounds[1:], strict=True))]
+    sizes = np.diff(bounds)
+    inside = (at + SYNCMER <= bounds[text + 1]) & (sizes[text] >= SHORT)
+    at = at[inside]
+    short = np.flatnonzero(sizes < 2 * SHORT)
+    last = ragged(bounds[short], sizes[short])
+    first = np.maximum(np.repeat(bounds[short], sizes[short]), last + 1 - GRAM)
+    starts, ends = np.append(at, first), np.append(at + SYNCMER, last + 1)
+    order = np.argsort(ends, kind="stable")
+    starts, ends = starts[order], ends[order]
+    kinds = np.append(np.zeros(len(at), np.uint32), np.ones(len(last), np.uint32))[order]
+    anchors = (slices.hashes(starts, ends) >> np.uint64(32)).astype(np.uint32) & ~np.uint32(1) | kinds
+    return np.split(anchors, np.searchsorted(ends, bounds[1:-1], "right"))
 
 
 def likeness(left: np.ndarray, right: np.ndarray) -> float:
-    """Share of the two fingerprints' anchors that match in the same order, from 0 to 1; 1 for two empty ones."""
+    """Share of the two fingerprints' anchors that match in the same order, from 0 to 1; 1 for two empty ones.
+
+    Of the two kinds of anchors, only the finest that both have counts.
+    """
     if not len(left) + len(right):
         return 1.0
     if len(left) == len(right) and (left == right).all():
         return 1.0
+    fine = [f & 1 == 1 for f in (left, right)]
+    both = fine[0].any() and fine[1].any()
+    left, right = left[fine[0] == both], right[fine[1] == both]
+    if not len(left) or not len(right):
+        return 0.0
 
     def numbered(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each anchor with how often it came before, so that the third of one text meets the third of the other."""

@@ -59,6 +59,18 @@ def test_fingerprints(odd_docs, no_docs):
     assert compare_with_edits(no_docs).count() == 0
 
 
+def test_fingerprints_of_short_texts(spark):
+    a, b = prose(200, 1), prose(200, 2).upper()
+    for n in (2, 3, 8, 31, 32, 62, 63, 109, 110, 150, 219, 220, 300):
+        half = n // 2
+        whole, edited, cut, other = fingerprints([a[:n], a[: n - half] + b[:half], a[: n - half], b[:n]])
+        assert 0.3 < likeness(whole, edited) < 0.75, n
+        assert likeness(whole, cut) > 0.4, n
+        assert likeness(whole, other) < 0.1, n
+    docs = spark.createDataFrame([(1, a[:40]), (2, b[:40])], "doc_id long, text string")
+    assert [r.near_edited for r in compare_with_edits(docs).collect()] == [0.5, 0.5]
+
+
 def test_archives_with_separators_inside_pages(spark):
     fake = MAGIC + "WARC-Type: response\r\nWARC-Record-ID: <urn:page:9>\r\nContent-Length: 5\r\n\r\nabcde\r\n\r\n"
     html = [None, "", "é", fake, fake * 3, MAGIC, "x" * 99, "x" * 99, "y" * 100, "y" * 100, "y" * 100, prose(3000, 3) + fake + prose(3000, 4)] * 2
