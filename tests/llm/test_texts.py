@@ -102,6 +102,15 @@ def test_licences(spark, odd_docs, no_docs):
     assert find_licences(no_docs, fit_licences(no_docs)).count() == 0
 
 
+def test_all_rights_reserved(spark):
+    notices = {1: "All rights reserved.", 2: "Copyright (c) 2020 Some Press. All rights reserved.", 3: "ALL RIGHTS RESERVED"}
+    others = {4: "All rights of way are marked.", 5: "Seats can be reserved."}
+    texts = (notices | others) | {i: "All rights reserved." for i in range(10, 60)}
+    docs = spark.createDataFrame([(i, f"{prose(20, i)}\n{t}") for i, t in texts.items()], "doc_id long, text string")
+    found = {r.doc_id: r.family for r in find_licences(docs, fit_licences(docs)).collect()}
+    assert found == dict.fromkeys(texts.keys() - others.keys(), "all-rights-reserved")
+
+
 @pytest.fixture(scope="module")
 def tables(spark) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
