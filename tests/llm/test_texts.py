@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import textwrap
 import zlib
 
 import numpy as np
@@ -111,6 +112,23 @@ def test_all_rights_reserved(spark):
     assert found == dict.fromkeys(texts.keys() - others.keys(), "all-rights-reserved")
 
 
+def test_wrapped_licences(spark):
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction."
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+    gpl = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License."
+    texts, wanted = [], set()
+    for width in (30, 50, 72):
+        for mark in ("", " * ", "# "):
+            for family, notice in (("mit", mit), ("bsd", bsd), ("gpl", gpl)):
+                wanted.add((len(texts), 2, family))
+                texts.append(f"{prose(9, width)}\n\n" + "\n".join(mark + x for x in textwrap.wrap(notice, width)) + f"\n{prose(9, 1)}")
+    wanted |= {(len(texts), 0, "mit"), (len(texts), 1, "apache-2.0"), (len(texts), 2, "bsd")}
+    texts.append("Released under the MIT License.\nLicensed under the Apache License, Version 2.0.\n" + "\n".join(textwrap.wrap(bsd, 60)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = find_licences(docs, fit_licences(docs.limit(0))).collect()
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == sorted(wanted)
+
+
 @pytest.fixture(scope="module")
 def tables(spark) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
