@@ -15,6 +15,7 @@ from ridelens.llm.near_copies import find_near_copies
 from ridelens.llm.packing import pack_documents
 from ridelens.llm.quality import fit_quality, score_quality
 from ridelens.llm.repeated_passages import cut_repeated_passages
+from ridelens.llm.secret_scan import KINDS, find_secrets
 from ridelens.llm.syncmers import compare_with_edits
 from ridelens.llm.warc import archive_pages
 from ridelens.sources.storage import snapshot
@@ -118,3 +119,19 @@ def licence_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Finds every licence statement in the documents and names its family."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return find_licences(docs, fit_licences(docs))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finds the secrets of every document: their number by pattern, a digest of those that patterns found, and all places."""
+    kinds = F.array(*[F.lit(k) for k in KINDS])
+
+    def places(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", F.get(kinds, s["kind"].cast("int")), s["start"], s["end"])), ",")
+
+    def number_of(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
+    by_pattern = F.filter("secrets", lambda s: s["kind"] < KINDS.index("random"))
+    return find_secrets(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", *map(number_of, ["assign", "access", "hex"]), F.sha2(places(by_pattern), 256).alias("base_sha256"), places(F.col("secrets")).alias("spans")
+    )
