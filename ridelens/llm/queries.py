@@ -23,6 +23,8 @@ from ridelens.sources.tables import read_table
 
 #: Vocabulary file in the tokenizer folder, and the id that ends a document in it.
 VOCABULARY, END_OF_TEXT = "byte_bpe_50k.json", 50256
+#: Id that ends a document in packed sequences for models that reserve 2 for it.
+DOCUMENT_END = 2
 #: A text is good from this chance on.
 QUALITY_THRESHOLD = 0.3
 
@@ -71,8 +73,8 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Packs every document into sequences of 1,024 tokens; one row per piece with its place."""
-    return pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_path(), END_OF_TEXT)
+    """Packs every document, ended by ``DOCUMENT_END``, into sequences of 1,024 tokens; one row per piece with its place."""
+    return pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_path(), DOCUMENT_END)
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:

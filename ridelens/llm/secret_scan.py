@@ -78,14 +78,17 @@ def distances(values: np.ndarray, size: int) -> np.ndarray:
 
 
 def encoding_of(token: str) -> int | None:
-    """The smallest encoding that a string can be in; None for numbers, which are no keys."""
-    body = token.strip("=")
-    if body.isdigit():
+    """The smallest encoding that a string can be in.
+
+    None for strings without a digit or without a letter: those are words, names and numbers, while a
+    random string of 20 characters lacks either in at most three of a hundred cases.
+    """
+    if not any(c.isdigit() for c in token) or not any(c.isalpha() for c in token):
         return None
-    points = np.frombuffer(body.encode(), np.uint8)
-    if (ALPHABETS[HEX_DIGITS][points] >= 0).all() and (body.islower() or body.isupper()):
+    points = np.frombuffer(token.encode(), np.uint8)
+    if (ALPHABETS[HEX_DIGITS][points] >= 0).all() and (token.islower() or token.isupper()):
         return HEX_DIGITS
-    return DIGITS_AND_CASE if body.isalnum() and (body.islower() or body.isupper()) else BASE64
+    return DIGITS_AND_CASE if token.isalnum() and (token.islower() or token.isupper()) else BASE64
 
 
 def labelled(text: str) -> list[tuple[int, int, int]]:

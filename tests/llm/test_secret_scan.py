@@ -34,8 +34,8 @@ def test_patterns(spark):
 def test_random_strings_stand_out_from_ordinary_ones(spark):
     alphabets = ["0123456789ABCDEF", string.ascii_lowercase + string.digits, string.ascii_letters + string.digits + "+/"]
     keys = [made_up_key(alphabets[i % 3], 48, i) for i in range(60)]
-    plain = ["verylongwordswithoutanyspacesatall", "path/to/some/ordinary/folder/with/files", "TheNameOfAClassInSomeLongProgram", "1234567890" * 4, "a" * 40]
-    rows = [(i, f"{prose(300, i)} {k} {plain[i % 5]} {prose(200, i + 99)}") for i, k in enumerate(keys)]
+    plain = ["verylongwordswithoutanyspacesatall", "path/to/some/ordinary/folder/with/files", "TheNameOfAClassInSomeLongProgram", "1234567890" * 4, "a" * 40, "Chapter12OfTheVeryLongBookAboutShips"]
+    rows = [(i, f"{prose(900, i)} {k} {plain[i % 6]} {prose(600, i + 99)}") for i, k in enumerate(keys)]
     found = found_in(spark.createDataFrame(rows, "doc_id long, text string"))
     spans = [(i, text[s:e]) for i, text in rows for s, kind, e in found[i] if kind == "random"]
     caught = sum((i, k) in spans for i, k in enumerate(keys))
