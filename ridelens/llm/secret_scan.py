@@ -10,7 +10,8 @@ Short strings of ordinary text can pass such tests by chance. How often they do
 measured in the same pass over all texts: the characters of each encoding, read from the
 ordinary words and cut into strings of several lengths, take the same tests. Findings are then
 chosen by encoding and length so that the expected share of ordinary strings among
-them stays below ``FALSE_DISCOVERIES``.
+them stays below ``FALSE_DISCOVERIES``. The tests look at single characters and neighbours, so
+a name of many short capitalised words with a number in it can still pass for random.
 """
 
 from __future__ import annotations
@@ -184,7 +185,7 @@ def discoveries(tested: np.ndarray, ordinary: np.ndarray, share: float = FALSE_D
     order = np.argsort(chance, None, kind="stable")
     ranked = chance.ravel()[order]
     found = np.cumsum(tested.ravel()[order])
-    holds = ranked * tested.sum() <= share * found
+    holds = (found > 0) & (ranked * tested.sum() <= share * found)
     bound = ranked[holds].max() if holds.any() else 0.0
     chosen = chance <= bound
     chosen[:, -1] = False

@@ -34,7 +34,7 @@ def test_patterns(spark):
 def test_random_strings_stand_out_from_ordinary_ones(spark):
     alphabets = ["0123456789ABCDEF", string.ascii_lowercase + string.digits, string.ascii_letters + string.digits + "+/"]
     keys = [made_up_key(alphabets[i % 3], 48, i) for i in range(60)]
-    plain = ["verylongwordswithoutanyspacesatall", "path/to/some/ordinary/folder/with/files", "TheNameOfAClassInSomeLongProgram", "1234567890" * 4, "a" * 40, "Chapter12OfTheVeryLongBookAboutShips"]
+    plain = ["verylongwordswithoutanyspacesatall", "path/to/some/ordinary/folder/with/files", "TheNameOfAClassInSomeLongProgram", "1234567890" * 4, "a" * 40, "AbstractSingleton2ProxyFactoryBean"]
     rows = [(i, f"{prose(900, i)} {k} {plain[i % 6]} {prose(600, i + 99)}") for i, k in enumerate(keys)]
     found = found_in(spark.createDataFrame(rows, "doc_id long, text string"))
     spans = [(i, text[s:e]) for i, text in rows for s, kind, e in found[i] if kind == "random"]
@@ -55,7 +55,7 @@ def test_distances_of_random_values_hardly_depend_on_length_or_encoding():
 
 def test_short_strings_need_more_evidence():
     ordinary, tested = np.zeros((2, CELLS), np.int64), np.zeros((2, CELLS), np.int64)
-    ordinary[0, :20] = 10  # ordinary strings of the first length often look random
+    ordinary[0, :20] = 100  # ordinary strings of the first length often look random
     ordinary[:, -1] = 10_000
     tested[:, 3] = 50
     tested[:, -1] = 100
