@@ -17,19 +17,25 @@ from ridelens.plans import (
     demand,
     discounts,
     driver_activity,
+    outliers,
     profiling,
+    rating_factors,
     ratings,
     relationships,
+    ride_sequences,
     scorecards,
     star,
+    star_loads,
     thresholds,
     trips,
     volume,
 )
+from ridelens.plans import driver_matches as matching
+from ridelens.plans import driver_sketches as sketches
 from ridelens.plans.driver_history import extend_history
 from ridelens.plans.enrich import build_ride_side, build_wide, enrich_rides
 from ridelens.sources import csv_export, landing
-from ridelens.sources.storage import new_work_dir, publish_table
+from ridelens.sources.storage import new_work_dir, publish_table, snapshot
 from ridelens.sources.tables import read_drivers, read_landing_lines, read_rides, read_table
 
 # Catalog table that holds the wide table built from the landing files.
@@ -91,6 +97,11 @@ def daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return volume.daily_revenue(ride_side(spark, tables_dir))
 
 
+def rolling_city_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net revenue of the last 28 days per city and day."""
+    return volume.rolling_city_revenue(ride_side(spark, tables_dir))
+
+
 def weekly_avg_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean daily net revenue per calendar year and ISO week."""
     return volume.weekly_avg_revenue(ride_side(spark, tables_dir))
@@ -197,6 +208,11 @@ def rating_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings.rating_by_week(ride_side(spark, tables_dir))
 
 
+def rating_factor_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which properties of rides and drivers make a difference to ratings."""
+    return rating_factors.rating_factor_tests(wide_table(spark, tables_dir))
+
+
 def rating_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and median rating per ride city."""
     return ratings.rating_by_city(ride_side(spark, tables_dir))
@@ -500,6 +516,47 @@ def fact_ride_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star.fact_ride_losses(ride_side(spark, tables_dir))
 
 
+def star_monthly_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads the star schema month by month as rides were received, with lasting keys; returns the members of its dimensions."""
+    rides, drivers, root = read_rides(spark, tables_dir), read_drivers(spark, tables_dir), new_work_dir(spark, "star")
+    for month in star_loads.received_months(rides):
+        star_loads.load_star(star_loads.received_in(rides, month), drivers, month, root)
+    return star_loads.member_list(star_loads.read_star(spark, root))
+
+
+# Single rides and drivers
+
+
+def overlapping_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rides that their driver can't have driven, as another one was under way."""
+    return ride_sequences.overlapping_rides(read_rides(spark, tables_dir), read_table(spark, tables_dir, "ride_starts"))
+
+
+def driver_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every driver's rides as working shifts."""
+    return ride_sequences.driver_shifts(read_rides(spark, tables_dir), read_table(spark, tables_dir, "ride_starts"))
+
+
+def city_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How drivers move from city to city."""
+    return ride_sequences.city_transitions(read_rides(spark, tables_dir), read_table(spark, tables_dir, "ride_starts"))
+
+
+def fare_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rides with an unusual net fare for their category."""
+    return outliers.fare_outliers(ride_side(spark, tables_dir))
+
+
+def driver_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Driver ids that are probably the same person."""
+    return matching.driver_matches(read_drivers(spark, tables_dir))
+
+
+def driver_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active drivers per day, week and month, from stored summaries of the days."""
+    return sketches.drivers_by_period(snapshot(sketches.daily_driver_sketches(ride_side(spark, tables_dir)), "driver-sketches"))
+
+
 # Landing files and exports
 
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.operators.aggregates import MONEY_SUM_TYPE, money_total, n_distinct
+from ridelens.sources.storage import snapshot
 
 
 def driver_count(w: DataFrame) -> DataFrame:
@@ -86,6 +87,25 @@ def revenue_by_category_week(w: DataFrame) -> DataFrame:
     )
 
 
+def rolling_city_revenue(w: DataFrame, days: int = 28) -> DataFrame:
+    """Net revenue per ride city and calendar day, and that of the ``days`` days up to it.
+
+    Every city has a row for each day between the first and the last ride date of all cities, with 0 where
+    it had no rides. Undated rides are left out, unknown fares skipped; NULL is a city.
+    """
+    fare = F.coalesce(F.sum(F.col("net_fare_usd").cast(MONEY_SUM_TYPE)), F.lit(0)).cast(MONEY_SUM_TYPE)
+    dated = w.where("date IS NOT NULL").groupBy("city_ride", "date").agg(fare.alias("revenue"), F.count("*").alias("n"))
+    per_day = snapshot(dated, "city-days")
+    period = per_day.select(F.sequence(F.min("date"), F.max("date"))).scalar()
+    empty = per_day.select("city_ride").distinct().select("city_ride", F.explode(period).alias("date"), F.lit(0).cast(MONEY_SUM_TYPE).alias("revenue"), F.lit(0).cast("long").alias("n"))
+    every_day = per_day.union(empty).groupBy("city_ride", "date").agg(F.sum("revenue").alias("revenue"), F.sum("n").alias("n"))
+    last = Window.partitionBy("city_ride").orderBy("date").rowsBetween(1 - days, 0)
+    return every_day.select(
+        "city_ride", "date", F.col("revenue").cast("double").alias("net_revenue"),
+        F.sum("revenue").over(last).cast("double").alias(f"net_revenue_{days}d"), F.sum("n").over(last).alias(f"n_rides_{days}d"),
+    )
+
+
 # DuckDB statements of the reports above, over a relation ``wide`` (the wide
 # table); tests run them next to the Spark plans.
 MONEY_SUM_SQL = "coalesce(CAST(sum(CAST({c} AS DECIMAL(38,10))) AS DOUBLE), 0.0)"
@@ -134,3 +154,18 @@ SELECT CAST(year(date) AS INTEGER) AS year, CAST(week(date) AS INTEGER) AS week,
        {MONEY_SUM_SQL.format(c='net_fare_usd')} / count(DISTINCT date) AS avg_revenue_per_day
 FROM wide WHERE date IS NOT NULL GROUP BY 1, 2, 3
 """
+
+ROLLING_CITY_REVENUE_SQL = f"""
+WITH grid AS (
+  SELECT c.city_ride, d.d::DATE AS date
+  FROM (SELECT DISTINCT city_ride FROM wide WHERE date IS NOT NULL) c,
+       (SELECT unnest(generate_series(min(date)::TIMESTAMP, max(date)::TIMESTAMP, INTERVAL 1 DAY)) AS d FROM wide) d
+), days AS (
+  SELECT g.city_ride, g.date, coalesce(sum(CAST(w.net_fare_usd AS DECIMAL(38,10))), 0) AS revenue, count(w.date) AS n
+  FROM grid g LEFT JOIN wide w ON w.city_ride IS NOT DISTINCT FROM g.city_ride AND w.date = g.date GROUP BY g.city_ride, g.date
+)
+SELECT a.city_ride, a.date, CAST(a.revenue AS DOUBLE) AS net_revenue, CAST(sum(b.revenue) AS DOUBLE) AS net_revenue_28d,
+       CAST(sum(b.n) AS BIGINT) AS n_rides_28d
+FROM days a JOIN days b ON b.city_ride IS NOT DISTINCT FROM a.city_ride AND b.date BETWEEN a.date - 27 AND a.date
+GROUP BY a.city_ride, a.date, a.revenue
+"""
