@@ -22,13 +22,16 @@ from ridelens.plans import (
     rating_factors,
     ratings,
     relationships,
+    revisions,
     ride_sequences,
     scorecards,
     star,
     star_loads,
+    tariffs,
     thresholds,
     trips,
     volume,
+    wide_refresh,
 )
 from ridelens.plans import driver_matches as matching
 from ridelens.plans import driver_sketches as sketches
@@ -40,6 +43,8 @@ from ridelens.sources.tables import read_drivers, read_landing_lines, read_rides
 
 # Catalog table that holds the wide table built from the landing files.
 LANDING_WIDE_TABLE = "ride_wide_landing"
+# Catalog table that holds the wide table with one row per ride, brought up to date by new exports.
+CURRENT_WIDE_TABLE = "ride_wide_current"
 # Catalog table that holds every version of the drivers' attributes.
 DRIVER_VERSIONS_TABLE = "driver_versions"
 
@@ -97,6 +102,11 @@ def daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return volume.daily_revenue(ride_side(spark, tables_dir))
 
 
+def revenue_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ride day's net revenue as it was known on each later day."""
+    return revisions.revenue_revisions(read_rides(spark, tables_dir))
+
+
 def rolling_city_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net revenue of the last 28 days per city and day."""
     return volume.rolling_city_revenue(ride_side(spark, tables_dir))
@@ -155,6 +165,11 @@ def fare_per_km(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trips.fare_per_km(ride_side(spark, tables_dir))
 
 
+def fare_tariff_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a start, a kilometre and a minute cost in every city."""
+    return tariffs.fare_tariff_by_city(ride_side(spark, tables_dir))
+
+
 def long_range_fare_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net fare spread of long-range rides."""
     return trips.long_range_fare_spread(ride_side(spark, tables_dir))
@@ -575,14 +590,33 @@ def landing_problems(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.landing_problems(read_landing_lines(spark, tables_dir))
 
 
+def _listed_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The drivers table as the first load of the driver history."""
+    return read_drivers(spark, tables_dir).withColumn("loaded_from", F.lit("drivers"))
+
+
+def _exported_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The drivers in the landing files, each file being a load."""
+    lines = read_landing_lines(spark, tables_dir)
+    newer = landing.read_landing_csv(lines, landing.DRIVER_FILES, landing.DRIVER_FIELDS, keep=["file_name"])
+    return newer.withColumnRenamed("file_name", "loaded_from")
+
+
 def driver_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stores the versions of every driver as the catalog table
     ``driver_versions``: first from the drivers table, then from the landing files."""
-    first = read_drivers(spark, tables_dir).withColumn("loaded_from", F.lit("drivers"))
-    stored = publish_table(extend_history(first), DRIVER_VERSIONS_TABLE)
-    lines = read_landing_lines(spark, tables_dir)
-    newer = landing.read_landing_csv(lines, landing.DRIVER_FILES, landing.DRIVER_FIELDS, keep=["file_name"])
-    return publish_table(extend_history(newer.withColumnRenamed("file_name", "loaded_from"), stored), DRIVER_VERSIONS_TABLE)
+    stored = publish_table(extend_history(_listed_drivers(spark, tables_dir)), DRIVER_VERSIONS_TABLE)
+    return publish_table(extend_history(_exported_drivers(spark, tables_dir), stored), DRIVER_VERSIONS_TABLE)
+
+
+def refresh_wide_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores the wide table of the latest rides as the catalog table ``ride_wide_current``, then merges the landing files into it."""
+    history = snapshot(extend_history(_listed_drivers(spark, tables_dir)), "driver-versions")
+    rides = ride_sequences.latest_versions(read_rides(spark, tables_dir))
+    stored = publish_table(wide_refresh.first_wide_table(rides, history), CURRENT_WIDE_TABLE)
+    history = snapshot(extend_history(_exported_drivers(spark, tables_dir), history), "driver-versions")
+    exported = landing.read_landing_csv(read_landing_lines(spark, tables_dir), landing.RIDE_FILES, landing.RIDE_FIELDS, keep=["file_name", "line_no"])
+    return publish_table(wide_refresh.merge_exports(stored, exported, history), CURRENT_WIDE_TABLE)
 
 
 def landing_to_wide_table(spark: SparkSession, tables_dir: str) -> DataFrame:
