@@ -103,6 +103,38 @@ def test_licences(spark, odd_docs, no_docs):
     assert find_licences(no_docs, fit_licences(no_docs)).count() == 0
 
 
+def test_licences_of_similar_wording(spark):
+    stated = {
+        "Licensed under the GNU Affero General Public License, version 3.": "agpl",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3.": "agpl",
+        "Licensed under the GNU General Public License, version 3.": "gpl",
+        "Licensed under the GNU Lesser General Public License, version 3.": "lgpl",
+        "Licensed under CC BY 4.0.": "cc-by",
+        "This text is licensed under CC BY-ND 4.0.": "cc-by-nd",
+        "Licensed under CC BY-NC 4.0.": "cc-by-nc",
+        "Licensed under CC BY-NC-SA 4.0.": "cc-by-nc-sa",
+        "Licensed under CC BY-NC-ND 4.0.": "cc-by-nc-nd",
+        "Licensed under CC BY-SA 4.0.": "cc-by-sa",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.": "cc-by-nc-sa",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.": "cc-by-nd",
+        "Released under the MIT License.": "mit",
+        "Licensed under the ISC License.": "isc",
+        "Released under the Eclipse Public License 2.0.": "epl",
+        "Released under the Mozilla Public License 2.0.": "mpl-2.0",
+        "Licensed under the Apache License, Version 2.0.": "apache-2.0",
+        "Released under the BSD 3-Clause License.": "bsd",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "This work is dedicated to the public domain.": "public-domain",
+        "Released under the Artistic License 2.0.": "unknown",
+        "This data is made available under the Open Database License.": "unknown",
+        "Not licensed under the MIT License.": None,
+        "Drivers without a license are not allowed.": None,
+    }
+    docs = spark.createDataFrame([(i, f"{prose(20, i)}\n{t}") for i, t in enumerate(stated)], "doc_id long, text string")
+    found = {r.doc_id: r.family for r in find_licences(docs, fit_licences(docs)).collect()}
+    assert {t: found.get(i) for i, t in enumerate(stated)} == stated
+
+
 def test_all_rights_reserved(spark):
     notices = {1: "All rights reserved.", 2: "Copyright (c) 2020 Some Press. All rights reserved.", 3: "ALL RIGHTS RESERVED"}
     others = {4: "All rights of way are marked.", 5: "Seats can be reserved."}
