@@ -18,6 +18,7 @@ import heapq
 import json
 import re
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,8 @@ SPACE, LETTER, NUMBER, OTHER, UNKNOWN = 0, 1, 2, 3, 255
 NO_PAIR = np.int32(2**31 - 1)
 #: Odd, so that its powers can be undone modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
+#: Bytes from which a word is named by a digest rather than a sum.
+LONG_WORD = 256
 #: Words remembered between batches before the memory is started afresh.
 MAX_KNOWN_WORDS = 300_000
 #: Code points handled at a time; a longer text is a batch of its own.
@@ -255,6 +258,9 @@ class ByteBpe:
         total = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(self._salt[data] * self._up[: len(data)], out=total[1:])
         name = (total[ends] - total[starts]) * self._down[starts]
+        # Long words of a certain pattern share such a sum, so they get a digest instead.
+        for i in np.flatnonzero(ends - starts >= LONG_WORD).tolist():
+            name[i] = int.from_bytes(blake2b(data[starts[i] : ends[i]].tobytes(), digest_size=8).digest(), "little")
         code, uniques = pd.factorize(name)
         first = np.empty(len(uniques), np.int64)
         first[code[::-1]] = np.arange(len(code) - 1, -1, -1)

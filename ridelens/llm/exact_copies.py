@@ -3,8 +3,8 @@
 Every task keeps its documents and sends their sorted fingerprints, coded in a
 few bytes each, to the tasks that own the fingerprints' ranges. The owners see
 which fingerprints more than one document has and answer with a bitmap. Only
-the texts behind a set bit are shuffled and compared byte by byte. The texts of
-all other documents never leave the scan.
+the texts behind a set bit are compared byte by byte. The list of these suspects is stored first, so
+where it is small enough to broadcast, the texts of all other documents never leave the scan.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from ridelens.sources.storage import snapshot
 FINGERPRINT_BITS = 48
 #: Documents in one message block of a task; a task with more sends several.
 BLOCK_ROWS = 500_000
+#: Fingerprints that one owner compares, about.
+OWNED = 5_000_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -129,15 +131,15 @@ def find_exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
     the text with A-Z in lower case). NULL texts count as empty. Rows that repeat both id and
     text are counted singly and share ``kept``. A NULL id stays only if its
     group has no other. ``owners`` is the number of fingerprint ranges, by
-    default the session's number of shuffle partitions.
+    default the session's number of shuffle partitions, or more if those would hold over ``OWNED`` fingerprints each.
     """
     spark = docs.sparkSession
-    owners = owners or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    owners = owners or max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-docs.count() // OWNED))
     text = F.coalesce(F.col(text_column), F.lit(""))
     blocks = snapshot(_send(docs.select(F.col(id_column).alias("id"), text.cast("binary")), owners), "fingerprints")
     rows = snapshot(_receive(blocks, _answer(blocks.select("sender", "owner", "code"))), "marked-documents")
 
-    suspects = rows.where("suspect").select(F.col("id").alias("_id")).distinct()
+    suspects = snapshot(rows.where("suspect").select(F.col("id").alias("_id")).distinct(), "suspects")  # so that Spark knows its size
     texts = docs.select(F.col(id_column).alias("id"), F.translate(text, UPPER, LOWER).alias("text"))
     texts = texts.join(suspects, F.col("id").eqNullSafe(F.col("_id")), "left_semi")
     groups = texts.groupBy("text").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
@@ -157,7 +159,7 @@ def drop_exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
     Of rows that repeat id and text, one stays.
     """
-    found = find_exact_copies(docs, id_column, text_column)
+    found = snapshot(find_exact_copies(docs, id_column, text_column), "exact-copies")
     kept = found.where("kept").select(F.col(id_column).alias("_id"), F.col("text_sha256").alias("_digest"))
     same_id = F.col(id_column).eqNullSafe(F.col("_id"))
     if found.groupBy(id_column).count().where("count > 1").isEmpty():

@@ -88,10 +88,11 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cuts every passage of 400 bytes that occurs more than once and returns a digest of what stays."""
+    """Cuts every passage of 400 bytes that occurs more than once and returns what stays, with its digest."""
     text = F.coalesce("text", F.lit(""))
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("digest"))
-    return cut_repeated_passages(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.coalesce(F.sha2("kept_text", 256), "digest").alias("kept_sha256"))
+    kept = F.coalesce("kept_text", text.cast("binary"))
+    found = cut_repeated_passages(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), "n_removed", "n_spans", F.sha2(kept, 256).alias("kept_sha256"), F.make_valid_utf8(kept.cast("string")).alias("text"))
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,15 +107,11 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     first = F.regexp_extract("refers_to", r"(-?\d+)>", 1).try_cast("long")
     found = records.select(page.alias("page_id"), "record_type", first.alias("refers_to"), F.octet_length("payload").cast("long").alias("size"), F.sha2("payload", 256).alias("digest"))
     found = snapshot(found, "archived-pages")
-    held = found.where("record_type = 'response'").groupBy(F.col("page_id").alias("refers_to")).agg(F.max_by("size", "size").alias("held_size"), F.max_by("digest", "size").alias("held_digest"))
-    again = F.col("record_type") == "revisit"
-    return found.join(held, "refers_to", "left").select(
-        "page_id",
-        F.when(again, F.col("held_size")).otherwise(F.col("size")).alias("payload_bytes"),
-        F.when(again, F.col("held_digest")).otherwise(F.col("digest")).alias("payload_digest"),
-        "record_type",
-        "refers_to",
-    )
+    responses, revisits = found.where("record_type = 'response'"), found.where("record_type = 'revisit'")
+    held = responses.select(F.col("page_id").alias("refers_to"), F.col("size").alias("held_size"), F.col("digest").alias("held_digest")).dropDuplicates(["refers_to"])
+    again = revisits.join(held, "refers_to", "left").select("page_id", F.col("held_size").alias("size"), F.col("held_digest").alias("digest"), "record_type", "refers_to")
+    both = responses.select(again.columns).union(again)
+    return both.withColumnsRenamed({"size": "payload_bytes", "digest": "payload_digest"})
 
 
 def licence_statements(spark: SparkSession, tables_dir: str) -> DataFrame:

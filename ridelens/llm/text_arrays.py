@@ -41,7 +41,8 @@ class Slices:
     """Hashes of any slices of one sequence, each in constant time.
 
     Equal slices have equal hashes wherever they lie; different ones collide
-    with a chance of about 2**-63.
+    with a chance of about 2**-63. From 1,024 values on there are slices of two values,
+    made for it, that collide for certain.
     """
 
     def __init__(self, values: np.ndarray):

@@ -34,6 +34,16 @@ def test_tokens_equal_the_library(odd_docs, no_docs):
     assert encode_documents(no_docs, tokenizer_path()).count() == 0
 
 
+def test_long_words_made_to_look_alike(spark):
+    # A word of 1,024 letters and its mirror, made so that sums of their letters' values times powers are equal.
+    word = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    texts = [word, word.translate(str.maketrans("ab", "ba"))]
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    docs = spark.createDataFrame([(0, texts[0]), (1, texts[1])], "doc_id long, text string").coalesce(1)
+    found = {r.doc_id: np.frombuffer(r.token_ids, "<u4").tolist() for r in encode_documents(docs, tokenizer_path()).collect()}
+    assert found == {i: tokenizer.encode(t, add_special_tokens=False).ids for i, t in enumerate(texts)}
+
+
 def test_packing_is_whole_and_tight(odd_docs, no_docs):
     rows = pack_documents(odd_docs, tokenizer_path(), END_OF_TEXT, keep_ids=True).collect()
     sequences: dict[int, list] = {}
