@@ -20,10 +20,18 @@ from ridelens.sources.storage import snapshot
 from ridelens.sources.tables import read_table
 
 
+def _set_aside(docs: DataFrame, names: list[str]) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with the columns that a stage adds under other names, and how to name them back afterwards."""
+    aside = {f"_given_{c}": c for c in docs.columns if c in names}
+    return docs.withColumnsRenamed({c: a for a, c in aside.items()}), aside
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that the quality classifier, fitted on the labelled ones, rejects."""
     model = fit_quality(docs, read_table(spark, tables_dir, "labels"))
-    return score_quality(docs, model).where(F.col("quality_score") >= QUALITY_THRESHOLD).select(docs.columns)
+    rows, aside = _set_aside(docs, ["quality_score"])
+    good = score_quality(rows, model).where(F.col("quality_score") >= QUALITY_THRESHOLD)
+    return good.select(rows.columns).withColumnsRenamed(aside)
 
 
 def keep_one_of_equal_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,10 +46,11 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cuts passages of more than 50 words, or of 400 bytes or more, that occur more than once; ``n_chars`` follows the text."""
-    cut = cut_repeated_passages(docs, whole_characters=True, words=51)
+    rows, aside = _set_aside(docs, ["kept_text", "n_removed", "n_spans"])
+    cut = cut_repeated_passages(rows, whole_characters=True, words=51)
     text = F.col("kept_text").cast("string")
     changed = F.col("kept_text").isNotNull()
-    return cut.withColumns({"text": F.when(changed, text).otherwise(F.col("text")), "n_chars": F.when(changed, F.length(text)).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)}).select(docs.columns)
+    return cut.withColumns({"text": F.when(changed, text).otherwise(F.col("text")), "n_chars": F.when(changed, F.length(text)).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)}).select(rows.columns).withColumnsRenamed(aside)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
