@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from ridelens.llm.text_arrays import BATCH_CHARS, Slices, code_points, least_of, mix64, ragged, words_of
 from ridelens.sources.storage import snapshot
@@ -145,11 +146,11 @@ def _shared(rows: DataFrame, weight: str = "1") -> DataFrame:
     return rows.join(snapshot(often, "repeated-hashes"), "hash", "left_semi")  # stored, so that Spark may split a frequent hash
 
 
-def repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES) -> tuple[DataFrame, DataFrame]:
+def repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
     """Where ``docs`` (``key`` and binary ``text``) has passages of ``length`` bytes that also start elsewhere.
 
-    Returns the texts that may have some, and for each key the places of the
-    passages, as ``ranges`` of starts. Rows with equal keys must have equal texts.
+    Returns for each ``key`` that has some their places, as ``ranges`` of starts. Rows with
+    equal keys must have equal texts.
     """
     if length < 2 * REACH + TRIGGER + 1:
         raise ValueError(f"passages must have more than {2 * REACH + TRIGGER} bytes")
@@ -205,7 +206,7 @@ def repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES) -> tuple[Dat
         _shared(spelled, "times").where("times = 1").select("key", F.col("place").alias("start"), F.lit(1).alias("count")),
     ]
     union = ranges[0].union(ranges[1]).union(ranges[2])
-    return texts, union.groupBy("key").agg(F.collect_list(F.struct("start", "count")).alias("ranges"))
+    return union.groupBy("key").agg(F.collect_list(F.struct("start", "count")).alias("ranges"))
 
 
 class WordPassages:
@@ -291,17 +292,25 @@ def cut_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colum
     text = F.coalesce(F.col(text_column), F.lit("")).cast("binary")
     rows = docs.drop("kept_text", "n_removed", "n_spans").withColumn("_key", F.xxhash64(F.col(id_column), F.col(text_column)))
     keyed = rows.select(F.col("_key").alias("key"), text.alias("text"))
-    texts, ranges = repeated_passages(keyed, length)
+    ranges = repeated_passages(keyed, length)
     if words:
         # A range covers start to start + count + length - 1, so the count of a shorter passage is negative.
         worded = repeated_word_passages(keyed, words).select("key", "start", (F.col("stop") - F.col("start") - (length - 1)).alias("count"))
         both = ranges.select("key", F.inline("ranges")).union(worded)
-        texts, ranges = keyed, both.groupBy("key").agg(F.collect_list(F.struct("start", "count")).alias("ranges"))
+        ranges = both.groupBy("key").agg(F.collect_list(F.struct("start", "count")).alias("ranges"))
+    marked = rows.join(ranges.select(F.col("key").alias("_key"), F.col("ranges").alias("_ranges")), "_key", "left").select(*rows.drop("_key").columns, "_ranges")
+    at = marked.columns.index(text_column)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept, removed, spans = [], [], []
-            for text, own in zip(batch.column(1), batch.column(2), strict=True):
+            kept: list[bytes | None] = []
+            removed, spans = [], []
+            for text, own in zip(batch.column(at), batch.column(batch.num_columns - 1), strict=True):
+                if not own.is_valid:
+                    kept.append(None)
+                    removed.append(0)
+                    spans.append(0)
+                    continue
                 data = np.frombuffer(text.as_buffer(), np.uint8)
                 start, count = (own.values.field(i).to_numpy() for i in range(2))
                 depth = np.zeros(len(data) + 1, np.int64)
@@ -314,8 +323,8 @@ def cut_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colum
                 kept.append(data[~gone].tobytes())
                 removed.append(int(gone.sum()))
                 spans.append(int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())], ["_key", "kept_text", "n_removed", "n_spans"])
+            own_columns = batch.columns[:-1]
+            yield pa.RecordBatch.from_arrays([*own_columns, pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())], [*batch.schema.names[:-1], "kept_text", "n_removed", "n_spans"])
 
-    changed = texts.join(ranges, "key").select("key", "text", "ranges").mapInArrow(cut, "_key long, kept_text binary, n_removed long, n_spans long")
-    found = rows.join(changed.dropDuplicates(["_key"]), "_key", "left").drop("_key")
-    return found.withColumns({c: F.coalesce(c, F.lit(0).cast("long")) for c in ("n_removed", "n_spans")})
+    added = [StructField("kept_text", BinaryType()), StructField("n_removed", LongType()), StructField("n_spans", LongType())]
+    return marked.mapInArrow(cut, StructType([*marked.drop("_ranges").schema.fields, *added]))
