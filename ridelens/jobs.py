@@ -2,8 +2,9 @@
 
 Every job takes ``(spark, tables_dir)``, where ``tables_dir`` holds
 ``rides.parquet``, ``drivers.parquet``, ``ride_starts.parquet`` and ``landing_lines.parquet``, builds
-the wide ride table lazily and applies one report. Nothing is collected; the
-caller decides when to run the plan. The DataFrame-level functions in
+the wide ride table lazily and applies one report. The rows of the result are computed when
+the caller writes or collects it. Jobs may store small tables that their plan needs, such as repeated
+driver ids, when they are called. The DataFrame-level functions in
 ``ridelens.plans`` take the wide table directly, for callers that store it
 once and run many reports.
 """
