@@ -7,11 +7,11 @@ syncmers in every document and they serve as anchors: a fingerprint lists their
 hashes in the order of the text, and two fingerprints are matched by the anchors
 that they share in the same order.
 
-Syncmers are too far apart for short texts, where an unchanged half may hold none.
-These have an anchor for every character instead: the ``GRAM`` characters that end
-with it, or fewer at the beginning. Texts of middling length have both kinds, so
-that they can be matched with shorter and with longer ones; the last bit of an
-anchor tells its kind, 1 for a short text's.
+Every text is read as if padding stood before it, which sorts before all characters, and the more
+of it the earlier. A stretch that begins in the padding thus has its smallest substring at
+its first end and is a syncmer, so that the shortest texts have anchors too. One character of
+padding follows the text and makes its last stretch a syncmer. Each anchor ends some characters
+after the one before it, carries their number, and counts for so many.
 """
 
 from __future__ import annotations
@@ -29,16 +29,12 @@ from pyspark.sql import functions as F
 from ridelens.llm.text_arrays import Slices, batches_of, code_points, least_of, mix64, ragged
 
 SYNCMER, INNER = 32, 8
-#: Characters of a short text's anchors, and the length from which half a text always holds a syncmer.
-GRAM, SHORT = 5, 2 * (2 * SYNCMER - INNER - 1)
+#: Low bits of an anchor that hold its distance from the one before, at most ``SYNCMER - INNER + 1``.
+GAP_BITS = 5
 
 
 def fingerprints(texts: list[str]) -> list[np.ndarray]:
-    """Hashes of each text's anchors, in order.
-
-    Texts of ``SHORT`` characters or more have their closed syncmers, and those under
-    twice ``SHORT`` have one for every character; an empty text has no anchor.
-    """
+    """Each text's anchors in order: a hash of the syncmer and, in the last bits, its distance from the one before. An empty text has none."""
     points, bounds = code_points(texts)
     slices = Slices(points)
     inner = mix64(slices.every(INNER)) if len(points) >= INNER else np.empty(0, np.uint64)
@@ -46,55 +42,57 @@ def fingerprints(texts: list[str]) -> list[np.ndarray]:
     least = least_of(inner, window)
     n = len(least)
     at = np.flatnonzero((least == inner[:n]) | (least == inner[window - 1 : window - 1 + n])) if n else np.empty(0, np.int64)
-    text = np.searchsorted(bounds, at, "right") - 1
-    sizes = np.diff(bounds)
-    inside = (at + SYNCMER <= bounds[text + 1]) & (sizes[text] >= SHORT)
-    at = at[inside]
-    short = np.flatnonzero(sizes < 2 * SHORT)
-    last = ragged(bounds[short], sizes[short])
-    first = np.maximum(np.repeat(bounds[short], sizes[short]), last + 1 - GRAM)
-    starts, ends = np.append(at, first), np.append(at + SYNCMER, last + 1)
-    order = np.argsort(ends, kind="stable")
-    starts, ends = starts[order], ends[order]
-    kinds = np.append(np.zeros(len(at), np.uint32), np.ones(len(last), np.uint32))[order]
-    anchors = (slices.hashes(starts, ends) >> np.uint64(32)).astype(np.uint32) & ~np.uint32(1) | kinds
-    return np.split(anchors, np.searchsorted(ends, bounds[1:-1], "right"))
+    at = at[at + SYNCMER <= bounds[np.searchsorted(bounds, at, "right")]]
+    padded = np.minimum(np.diff(bounds), SYNCMER - 1)  # stretches that begin in the padding, by their ends
+    last = bounds[1:][padded > 0]
+    starts = np.concatenate([at, np.repeat(bounds[:-1], padded), last - padded[padded > 0]])
+    ends, order = np.unique(np.concatenate([at + SYNCMER, ragged(bounds[:-1], padded) + 1, last]), return_index=True)
+    starts = starts[order]
+    gaps = np.diff(ends, prepend=0)
+    first = np.searchsorted(ends, bounds[:-1], "right")
+    anchors = (slices.hashes(starts, ends) >> np.uint64(32)).astype(np.uint32) >> GAP_BITS << GAP_BITS | gaps.astype(np.uint32)
+    return np.split(anchors, first[1:])
+
+
+def longest_rising(values: np.ndarray) -> np.ndarray:
+    """Places of the longest rising run among the values, not necessarily neighbours."""
+    ends: list[int] = []  # least end of the rising runs of each length
+    places: list[int] = []
+    before = []
+    for i, value in enumerate(values.tolist()):
+        k = bisect_left(ends, value)
+        before.append(places[k - 1] if k else -1)
+        ends[k : k + 1], places[k : k + 1] = [value], [i]
+    run = places[-1:]
+    while run and before[run[-1]] >= 0:
+        run.append(before[run[-1]])
+    return np.array(run[::-1], np.int64)
 
 
 def likeness(left: np.ndarray, right: np.ndarray) -> float:
-    """Share of the two fingerprints' anchors that match in the same order, from 0 to 1; 1 for two empty ones.
-
-    Of the two kinds of anchors, only the finest that both have counts.
-    """
-    if not len(left) + len(right):
-        return 1.0
+    """Share of the two texts whose anchors match in the same order, from 0 to 1; 1 for two empty ones."""
     if len(left) == len(right) and (left == right).all():
         return 1.0
-    fine = [f & 1 == 1 for f in (left, right)]
-    both = fine[0].any() and fine[1].any()
-    left, right = left[fine[0] == both], right[fine[1] == both]
-    if not len(left) or not len(right):
-        return 0.0
 
     def numbered(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each anchor with how often it came before, so that the third of one text meets the third of the other."""
+        anchors = anchors >> GAP_BITS
         order = np.argsort(anchors, kind="stable")
         ranked = anchors[order]
         place = np.arange(len(ranked))
-        first = np.maximum.accumulate(np.where(np.append(True, ranked[1:] != ranked[:-1]), place, 0))[: len(ranked)]
+        first = np.maximum.accumulate(np.where(np.append(True, ranked[1:] != ranked[:-1]), place, 0)[: len(ranked)])
         return (ranked.astype(np.uint64) << np.uint64(32)) + (place - first).astype(np.uint64), order
 
     (a, at), (b, to) = numbered(left), numbered(right)
     _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    partners = to[j][np.argsort(at[i])]
-    matched = len(partners)
-    if matched > 1 and (np.diff(partners) < 0).any():
-        rising: list[int] = []  # ends of the longest rising runs, by length
-        for p in partners.tolist():
-            k = bisect_left(rising, p)
-            rising[k : k + 1] = [p]
-        matched = len(rising)
-    return 2.0 * matched / (len(left) + len(right))
+    own, partners = at[i], to[j]
+    order = np.argsort(own)
+    own, partners = own[order], partners[order]
+    if (np.diff(partners) < 0).any():
+        run = longest_rising(partners)
+        own, partners = own[run], partners[run]
+    sizes = [(f & ((1 << GAP_BITS) - 1)).astype(np.int64) for f in (left, right)]
+    return 2.0 * float(np.minimum(sizes[0][own], sizes[1][partners]).sum()) / float(sizes[0].sum() + sizes[1].sum())
 
 
 def with_next_document(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:

@@ -18,7 +18,8 @@ from ridelens.llm.licences import find_licences, fit_licences
 from ridelens.llm.packing import pack_documents
 from ridelens.llm.quality import fit_quality, score_quality
 from ridelens.llm.queries import END_OF_TEXT, tokenizer_path
-from ridelens.llm.syncmers import compare_with_edits, fingerprints, likeness
+from ridelens.llm.syncmers import GAP_BITS, INNER, SYNCMER, compare_with_edits, fingerprints, likeness, longest_rising
+from ridelens.llm.text_arrays import Slices, code_points, mix64
 from ridelens.llm.warc import MAGIC, archive_pages
 
 
@@ -82,6 +83,25 @@ def test_fingerprints_of_short_texts(spark):
     assert [r.near_edited for r in compare_with_edits(docs).collect()] == [0.5, 0.5]
 
 
+def test_anchors_are_the_closed_syncmers():
+    texts = ["", "é", prose(3, 1), "", "a" * 100, prose(60, 2), prose(400, 3) * 2]
+    for text, found in zip(texts, fingerprints(texts), strict=True):
+        order = mix64(Slices(code_points([text])[0]).every(INNER)).tolist()
+        wanted = set(range(1, min(len(text), SYNCMER - 1) + 1)) | ({len(text)} if text else set())
+        for i in range(len(text) - SYNCMER + 1):
+            inner = order[i : i + SYNCMER - INNER + 1]
+            if min(inner) in (inner[0], inner[-1]):
+                wanted.add(i + SYNCMER)
+        assert np.cumsum(found & ((1 << GAP_BITS) - 1)).tolist() == sorted(wanted)
+        assert (found == fingerprints([text])[0]).all()
+
+
+def test_passages_that_change_places():
+    assert longest_rising(np.array([5, 1, 2, 9, 3])).tolist() == [1, 2, 4]
+    a, b = prose(100, 1), prose(200, 2)
+    assert 0.6 < likeness(*fingerprints([a + b, b + a])) < 0.7
+
+
 def test_archives_with_separators_inside_pages(spark):
     fake = MAGIC + "WARC-Type: response\r\nWARC-Record-ID: <urn:page:9>\r\nContent-Length: 5\r\n\r\nabcde\r\n\r\n"
     html = [None, "", "é", fake, fake * 3, MAGIC, "x" * 99, "x" * 99, "y" * 100, "y" * 100, "y" * 100, prose(3000, 3) + fake + prose(3000, 4)] * 2
