@@ -30,6 +30,9 @@ def similar_names(names: DataFrame) -> DataFrame:
     A name cut into one part more than there may be edits keeps one part unedited, so the other name holds that
     part at about the same place. Only names that share such a part are compared. For each part there is a
     short range of places: edits before it can't move it farther than there are parts before it, nor those after it.
+
+    The parts of all names take many times the room of the names, which Spark's estimate of their size leaves out.
+    They are therefore joined by sorting and never gathered on the driver.
     """
     length = F.length("name")
     own = []
@@ -45,7 +48,7 @@ def similar_names(names: DataFrame) -> DataFrame:
                 searched.append(F.struct((length - shorter).alias("size"), F.lit(i).alias("part"), piece.alias("piece")))
     short = names.select("block", "name", _keys(own))
     long = names.select("block", F.col("name").alias("other"), _keys(searched)).where("piece IS NOT NULL")
-    pairs = short.join(long, ["block", "size", "part", "piece"]).where((F.length("name") < F.length("other")) | (F.col("name") < F.col("other")))
+    pairs = short.join(long.hint("merge"), ["block", "size", "part", "piece"]).where((F.length("name") < F.length("other")) | (F.col("name") < F.col("other")))
     found = pairs.select("block", "name", "other").distinct().withColumn("distance", F.levenshtein("name", "other", MAX_EDITS))
     return found.where("distance >= 0")
 
@@ -64,6 +67,8 @@ def driver_matches(drivers: DataFrame, settings: RideSettings = DEFAULT_SETTINGS
     equal = names.select("block", "name", F.col("name").alias("other"), F.lit(0).alias("distance"))
     left = people.select("block", "name", F.col("driver_id").alias("a"))
     right = people.select("block", F.col("name").alias("other"), F.col("driver_id").alias("b"))
-    pairs = similar_names(names).union(equal).join(left, ["block", "name"]).join(right, ["block", "other"]).where("a != b")
+    alike = similar_names(names).union(equal)
+    # Sorted, since stored names are compressed and may look small enough to gather. Equal names give a pair once.
+    pairs = alike.join(left.hint("merge"), ["block", "name"]).join(right.hint("merge"), ["block", "other"]).where("a < b OR (a != b AND distance > 0)")
     ids = F.least("a", "b").alias("driver_id_a"), F.greatest("a", "b").alias("driver_id_b")
     return pairs.groupBy(*ids).agg(F.min("distance").alias("name_distance"))

@@ -137,6 +137,12 @@ def test_driver_matches_equal_a_comparison_of_all_pairs(spark):
     assert {(r.driver_id_a, r.driver_id_b): r.name_distance for r in found.collect()} == wanted
 
 
+def test_driver_matches_gather_no_names_on_the_driver(spark, capsys):
+    driver_matches(spark.createDataFrame([(1, "Ann Lee", 30, "Miami"), (2, "Ann Lea", 30, "Miami")], DRIVERS)).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_what_counts_in_driver_matches(spark):
     people = [
         (1, "Ann  Lee MD", 30, " Miami"), (2, "ann\tlee", 30, "MIAMI"), (3, "Ann Lee", 31, "Miami"), (4, "Ann Lee", 30, None), (5, None, 30, "Miami"), (6, " ", 30, "Miami"), (7, "Ánn Lees", 30, "miami"),
