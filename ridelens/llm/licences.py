@@ -1,8 +1,9 @@
 """Finding licence statements with a trained paragraph classifier.
 
 A multinomial logistic regression on the word pairs of a paragraph names the
-licence family, or none. It is fitted on reference notices and on a bounded
-sample of paragraphs from the corpus itself, which show what is no notice.
+licence family, or none. It is fitted on reference notices and on all lines
+of the corpus itself, which show what is no notice. Lines count by the word pairs
+that they share with notices, so that the driver gets a table of counts whose size the notices bound.
 A named paragraph counts only if it is also close to one of the family's notices and
 has the same distinguishing words, such as "Affero" or "NoDerivatives". Other paragraphs that put
 something under a licence are reported as of an unknown family.
@@ -84,9 +85,9 @@ NO_NOTICES = (
     "He was released under the terms of an agreement with the public.",
 )
 UNKNOWN = "unknown"
-#: Corpus paragraphs that stand for the unknown class, about.
-MAX_SAMPLE = 4_000
-#: A word pair tells nothing if a larger share of the sample has it.
+#: What all corpus lines weigh together in the fit, and those with the same word pairs, where a notice weighs 1. There are far more lines than notices.
+CORPUS_WEIGHT, KIND_WEIGHT = 2_000, 50
+#: A word pair tells nothing if a larger share of the corpus lines has it.
 COMMON_SHARE = 0.002
 #: Share of a notice's word pairs that a paragraph must have.
 CLOSE = 0.7
@@ -170,40 +171,50 @@ def notice_table(spark: SparkSession, notices: dict[str, tuple[str, ...]] = NOTI
     return spark.createDataFrame(rows, "family string, notice string").withColumns({"pairs": _pairs(F.col("notice")), "marks": _marks(F.col("notice"))})
 
 
-def fit_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", notices: dict[str, tuple[str, ...]] = NOTICES, max_sample: int = MAX_SAMPLE) -> LicenceModel:
-    """Fits the classifier on ``notices`` and on paragraphs of ``docs`` that share little with any of them.
+def count_kinds(docs: DataFrame, vocabulary: list[str], text_column: str = "text") -> DataFrame:
+    """How many different lines of ``docs`` have which word pairs of the ``vocabulary``, as ``pairs, held, n``.
 
-    Half of the sample is held back. The threshold is the chance of a licence that one in a thousand of its
-    paragraphs exceeds, and a half at least. An empty table is a valid sample.
+    ``held`` marks one half of the lines. Blank lines don't count, and lines are told apart by their hashes. Those with
+    more than two of the pairs are counted together, with NULL ``pairs``.
+    """
+    lines = docs.select(F.explode(F.split(text_column, r"\R")).alias("line")).where("trim(line) != ''")
+    shared = F.array_sort(F.filter(_pairs(F.col("line")), lambda p: p.isin(vocabulary)))
+    few = F.transform(F.array(shared), lambda p: F.when(F.size(p) < 3, p))[0]  # an array of one, so that pairs are found once
+    different = lines.select(F.xxhash64("line").alias("id"), few.alias("pairs")).distinct()
+    return different.groupBy("pairs", (F.col("id") % 2 == 0).alias("held")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def fit_licences(docs: DataFrame, text_column: str = "text", notices: dict[str, tuple[str, ...]] = NOTICES) -> LicenceModel:
+    """Fits the classifier on ``notices`` and on the lines of ``docs`` that share little with any of them.
+
+    Half of the lines are held back. The threshold is the chance of a licence that one in a thousand of
+    them exceeds, and a half at least. An empty table is valid.
     """
     spark = docs.sparkSession
-    known = notice_table(spark, notices)
-    vocabulary = sorted({p for r in known.select("pairs").collect() for p in r.pairs})  # as many as the notices have
-    share = min(1.0, max_sample / max(1, docs.count()))
-    drawn = docs.where(F.pmod(F.xxhash64(id_column), F.lit(1 << 20)) < int((1 << 20) * share))
-    # One line of each text, picked by the text itself.
-    first = drawn.select(F.filter(F.split(text_column, r"\R"), lambda x: F.trim(x) != "").alias("lines")).where("size(lines) > 0")
-    lines = first.select(F.expr("lines[pmod(xxhash64(lines), size(lines))]").alias("statement")).distinct()
-    shared = F.array_intersect(_pairs(F.col("statement")), F.array(*map(F.lit, vocabulary)))
-    sample = lines.select(F.substring(F.sha2("statement", 256), 1, 1).isin(*"01234567").alias("held"), shared.alias("pairs")).where("size(pairs) < 3").toPandas()
-    notice_pairs = [set(r.pairs) for r in known.select("pairs").collect()]
-    sample = sample[sample.pairs.map(lambda p: all(len(n.intersection(p)) < CLOSE * len(n) for n in notice_pairs)).astype(bool)]  # the shortest notices have two pairs
-    often = sample.pairs.explode().value_counts()
-    common = set(often[often > max(1.0, COMMON_SHARE * len(sample))].index)
+    known = notice_table(spark, notices).collect()
+    vocabulary = sorted({p for r in known for p in r.pairs})  # as many as the notices have
+    kinds = count_kinds(docs, vocabulary, text_column).toPandas().dropna(subset="pairs")  # a row for each two word pairs at most
+    kinds["pairs"] = kinds.pairs.map(tuple)
+    notice_pairs = [set(r.pairs) for r in known]
+    kinds = kinds[kinds.pairs.map(lambda p: all(len(n.intersection(p)) < CLOSE * len(n) for n in notice_pairs)).astype(bool)]  # the shortest notices have two pairs
+    often = kinds.explode("pairs").groupby("pairs").n.sum()
+    common = set(often[often > max(1.0, COMMON_SHARE * kinds.n.sum())].index)
     vectors = CountVectorizerModel.from_vocabulary([p for p in vocabulary if p not in common], inputCol="pairs", outputCol="features", binary=True)
 
     families = [UNKNOWN, *sorted(notices)]
-    rows = [(families.index(r.family) * 1.0, 1.0, r.pairs) for r in known.collect()]
+    held = kinds.held.astype(bool)
+    fitted = kinds[~held]
+    scale = min(1.0, CORPUS_WEIGHT / max(1, fitted.n.sum()))
+    rows = [(families.index(r.family) * 1.0, 1.0, r.pairs) for r in known]
     rows += [(0.0, 1.0, r.pairs) for r in spark.createDataFrame([(t,) for t in NO_NOTICES], "text string").select(_pairs(F.col("text")).alias("pairs")).collect()]
-    kinds = sample[~sample.held].pairs.map(lambda p: tuple(sorted(p))).value_counts()
-    rows += [(0.0, float(min(n, 50)), list(pairs)) for pairs, n in kinds.items()]
+    rows += [(0.0, float(min(n * scale, KIND_WEIGHT)), list(pairs)) for pairs, n in zip(fitted.pairs, fitted.n, strict=True)]
     training = spark.createDataFrame(rows, "label double, weight double, pairs array<string>").coalesce(1)
     regression = LogisticRegression(weightCol="weight", family="multinomial", regParam=1e-3, maxIter=60, standardization=False).fit(vectors.transform(training))
 
-    held = [(list(p),) for p in sample[sample.held].pairs]
+    rest = [(list(pairs), int(n)) for pairs, n in zip(kinds.pairs[held], kinds.n[held], strict=True)]
     chance = 1 - vector_to_array("probability")[0]
-    scored = regression.transform(vectors.transform(spark.createDataFrame(held, "pairs array<string>"))) if held else None
-    exceeded = scored.agg(F.percentile(chance, F.lit(0.999)).alias("p")).first().p if held else 0.0
+    scored = regression.transform(vectors.transform(spark.createDataFrame(rest, "pairs array<string>, n long"))) if rest else None
+    exceeded = scored.agg(F.percentile(chance, F.lit(0.999), F.col("n")).alias("p")).first().p if rest else 0.0
     return LicenceModel(vectors, regression, families, max(0.5, exceeded))
 
 

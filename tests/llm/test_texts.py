@@ -133,6 +133,13 @@ def test_licences(spark, odd_docs, no_docs):
     assert find_licences(no_docs, fit_licences(no_docs)).count() == 0
 
 
+def test_licences_are_fitted_on_every_line(spark):
+    lines = [f"Boat {i} went under the bridge." for i in range(40)]
+    docs = spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")
+    assert "under the" in fit_licences(docs.limit(0)).vectors.vocabulary
+    assert "under the" not in fit_licences(docs).vectors.vocabulary  # too common here to tell anything
+
+
 def test_licences_of_similar_wording(spark):
     stated = {
         "Licensed under the GNU Affero General Public License, version 3.": "agpl",
