@@ -1,7 +1,8 @@
 """The wide ride table: cleaned rides joined to their drivers.
 
-One lazy plan: scan rides, derive the ride columns, join the drivers on
-``driver_id`` (NULL matching NULL), derive the driver columns. Every step is a
+One lazy plan: scan and clean rides, join the drivers on ``driver_id`` (NULL
+matching NULL), derive the ride and driver columns. What follows from other columns is
+derived after the join, so that a shuffle for it doesn't carry it. Every step is a
 built-in Column expression, so the whole projection runs inside whole-stage
 code generation, and column pruning drops whatever a report does not read.
 
@@ -48,18 +49,19 @@ def _replace_in_place(df: DataFrame, replacements: dict[str, Column], renames: d
     return out
 
 
-def enrich_rides(rides: DataFrame, settings: RideSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Ride-side derivations: parsed date, speed, category, discount, net fare,
-    calendar attributes and the campaign dates. Needs no driver data."""
+def clean_rides(rides: DataFrame, settings: RideSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Rides with parsed dates and filled discount names, under the wide table's column names."""
     rides = lowercase_columns(rides)
+    cleaned = {"date": RF.parse_mdy("date"), "promo_code": RF.fill_discount_name("promo_code", settings.no_discount_label)}
+    return rides.select(*_replace_in_place(rides, cleaned, RIDE_RENAMES))
+
+
+def ride_attributes(settings: RideSettings = DEFAULT_SETTINGS) -> dict[str, Column]:
+    """What follows from the columns of cleaned rides: speed, category, discount, net fare,
+    calendar attributes and the campaign dates."""
     label = settings.no_discount_label
-    date = RF.parse_mdy("date")
-    discount_name = RF.fill_discount_name("promo_code", label)
-    base = rides.select(
-        *_replace_in_place(rides, {"date": date, "promo_code": discount_name}, RIDE_RENAMES)
-    )
     fraction = RF.discount_fraction("discount_name", label)
-    derived = {
+    return {
         "average_speed_kmh": RF.average_speed("distance_km", "duration_min"),
         "ride_category": RF.ride_category("distance_km", settings.short_limit_km, settings.long_limit_km),
         "discount_percentage": fraction,
@@ -68,7 +70,12 @@ def enrich_rides(rides: DataFrame, settings: RideSettings = DEFAULT_SETTINGS) ->
         "start_date": RF.discount_start("discount_name", label, settings.campaign_start),
         "end_date": RF.discount_end(),
     }
-    return base.select(*base.columns, *[expr.alias(name) for name, expr in derived.items()])
+
+
+def enrich_rides(rides: DataFrame, settings: RideSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Cleaned rides with all that follows from them. Needs no driver data."""
+    cleaned = clean_rides(rides, settings)
+    return cleaned.select(*cleaned.columns, *[expr.alias(name) for name, expr in ride_attributes(settings).items()])
 
 
 def enrich_drivers(joined: DataFrame, settings: RideSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -86,6 +93,19 @@ def enrich_drivers(joined: DataFrame, settings: RideSettings = DEFAULT_SETTINGS)
     return base.select(*base.columns, *[expr.alias(n) for n, expr in derived.items()])
 
 
+def join_drivers(cleaned: DataFrame, drivers: DataFrame, settings: RideSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Cleaned rides with their driver records and all derived columns.
+
+    A name that rides, with what follows from them, share with drivers gets a suffix on both sides.
+    """
+    rides = {c: F.col(c) for c in cleaned.columns} | ride_attributes(settings)
+    shared = (set(rides) & set(drivers.columns)) - {"driver_id"}
+    named = drivers.withColumnsRenamed({c: f"{c}_driver" for c in shared})
+    joined = left_join_suffixed(cleaned, named, "driver_id")
+    ride_side = [expr.alias(f"{c}_ride" if c in shared else c) for c, expr in rides.items()]
+    return enrich_drivers(joined.select(*ride_side, *[c for c in named.columns if c != "driver_id"]), settings)
+
+
 def build_wide(
     rides: DataFrame, drivers: DataFrame, settings: RideSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -94,10 +114,7 @@ def build_wide(
     Rides without a driver keep NULL driver fields; a driver id listed twice
     repeats its rides, exactly as an equi-join does.
     """
-    rides_part = enrich_rides(rides, settings)
-    drivers_part = lowercase_columns(drivers)
-    joined = left_join_suffixed(rides_part, drivers_part, "driver_id", ("_ride", "_driver"))
-    return enrich_drivers(joined, settings)
+    return join_drivers(clean_rides(rides, settings), lowercase_columns(drivers), settings)
 
 
 def repeated_driver_ids(drivers: DataFrame) -> DataFrame:

@@ -11,20 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.config import DEFAULT_SETTINGS, RideSettings
-from ridelens.operators.relational import left_join_suffixed
 from ridelens.plans.driver_history import ATTRIBUTES
-from ridelens.plans.enrich import enrich_drivers, enrich_rides
+from ridelens.plans.enrich import clean_rides, join_drivers
 
 
-def with_drivers(ride_rows: DataFrame, history: DataFrame, settings: RideSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Enriched rides with the current attributes of their drivers; unknown and NULL driver ids leave them NULL."""
+def with_drivers(cleaned: DataFrame, history: DataFrame, settings: RideSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The wide rows of cleaned rides with the current attributes of their drivers; unknown and NULL driver ids leave them NULL."""
     current = history.where("is_current").select("driver_id", *ATTRIBUTES)
-    return enrich_drivers(left_join_suffixed(ride_rows, current, "driver_id"), settings)
+    return join_drivers(cleaned, current, settings)
 
 
 def first_wide_table(rides: DataFrame, history: DataFrame, settings: RideSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The wide table of ``rides``, which hold each ride once."""
-    return with_drivers(enrich_rides(rides, settings).drop("received_at"), history, settings)
+    return with_drivers(clean_rides(rides, settings).drop("received_at"), history, settings)
 
 
 def last_lines(exported: DataFrame) -> DataFrame:
@@ -36,6 +35,6 @@ def last_lines(exported: DataFrame) -> DataFrame:
 
 def merge_exports(stored: DataFrame, exported: DataFrame, history: DataFrame, settings: RideSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The ``stored`` wide table after the ``exported`` ride lines, with the drivers' current attributes from ``history``."""
-    new = enrich_rides(last_lines(exported), settings)
+    new = clean_rides(last_lines(exported), settings)
     kept = stored.withColumnRenamed("city_ride", "city").select(new.columns).join(new.select("ride_id"), "ride_id", "left_anti")
     return with_drivers(kept.unionByName(new), history, settings).select(stored.columns)
