@@ -16,6 +16,19 @@ def lowercase_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*lowered)
 
 
+#: Rows from which a table is taken to be too large for every task to hold it whole.
+MANY_ROWS = 500_000
+
+
+def as_lookup(table: DataFrame) -> DataFrame:
+    """``table`` for the right side of a join with a table that may hold one key very often.
+
+    Where it has ``MANY_ROWS`` or more, tasks look its rows up in a hash table of their keys, so that the other side
+    is neither sorted nor held in memory, however often it has a key. Spark chooses the join of a smaller one.
+    """
+    return table.hint("shuffle_hash") if table.count() >= MANY_ROWS else table
+
+
 def left_join_suffixed(
     left: DataFrame,
     right: DataFrame,

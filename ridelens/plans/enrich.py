@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ridelens import functions as RF
 from ridelens.config import DEFAULT_SETTINGS, RideSettings
-from ridelens.operators.relational import left_join_suffixed, lowercase_columns
+from ridelens.operators.relational import as_lookup, left_join_suffixed, lowercase_columns
 from ridelens.sources.storage import snapshot
 
 RIDE_RENAMES = {"promo_code": "discount_name", "fare": "gross_fare_usd"}
@@ -101,7 +101,7 @@ def join_drivers(cleaned: DataFrame, drivers: DataFrame, settings: RideSettings
     rides = {c: F.col(c) for c in cleaned.columns} | ride_attributes(settings)
     shared = (set(rides) & set(drivers.columns)) - {"driver_id"}
     named = drivers.withColumnsRenamed({c: f"{c}_driver" for c in shared})
-    joined = left_join_suffixed(cleaned, named, "driver_id")
+    joined = left_join_suffixed(cleaned, as_lookup(named), "driver_id")
     ride_side = [expr.alias(f"{c}_ride" if c in shared else c) for c, expr in rides.items()]
     return enrich_drivers(joined.select(*ride_side, *[c for c in named.columns if c != "driver_id"]), settings)
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from ridelens.operators import relational
+from ridelens.plans import profiling
 from ridelens.plans.enrich import build_wide
 
 RIDES = "ride_id long, driver_id long, city string, date string, distance_km double, duration_min double, fare double, rating double, promo_code string, received_at timestamp"
@@ -11,7 +13,8 @@ DRIVERS = "driver_id long, name string, age int, city string, experience_years i
 
 
 @pytest.fixture
-def wide(spark):
+def wide(spark, monkeypatch):
+    monkeypatch.setattr(relational, "MANY_ROWS", 1)
     rides = spark.createDataFrame([(i, 1, "Miami", "12/1/2024", 1.0 * i, 2.0, 3.0, 4.0, None, None) for i in range(3)], RIDES)
     return build_wide(rides, spark.createDataFrame([(1, "Ann Lee", 30, "Miami", 2, "Active", 4.5)], DRIVERS))
 
@@ -25,3 +28,8 @@ def test_derived_columns_are_not_shuffled(wide, capsys):
     above, below = plan_of(wide, capsys).split("Join ", 1)
     assert "date_format" in above and "date_format" not in below
     assert {r.month_name for r in wide.collect()} == {"december"}
+
+
+def test_rides_of_a_busy_driver_are_not_sorted(wide, capsys):
+    plan = plan_of(profiling.profile_histograms(wide), capsys)
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
