@@ -33,3 +33,8 @@ def test_derived_columns_are_not_shuffled(wide, capsys):
 def test_rides_of_a_busy_driver_are_not_sorted(wide, capsys):
     plan = plan_of(profiling.profile_histograms(wide), capsys)
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_correlations_sort_no_rides(wide, capsys):
+    plan = plan_of(profiling.correlation_matrix(wide), capsys)
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
