@@ -336,3 +336,9 @@ def test_experience_and_discount_groups(spark):
     assert {tuple(r) for r in discounts.discount_effect_by_city(w).collect()} == {
         ("Miami", 1, 1, 10.0, 5.0, 8.0, 8.0), (None, 0, 1, None, None, None, None)
     }
+
+
+def test_quantiles_of_a_value_in_several_rows(spark):
+    rows = [(0, 1.0, 1, 0), (0, 1.0, 1, 0), (0, 2.0, 1, 0), (0, 5.0, 1, 1)]
+    found = profiling.exact_quantiles(spark.createDataFrame(rows, "i int, v double, n long, part int"), [0.0, 0.5, 1.0])
+    assert one(found)["q"] == [1.0, 1.5, 5.0]
