@@ -3,7 +3,8 @@
 Spark writes one file per task, each with its own header, in parallel; the
 table is never gathered into one file. Text keeps its spaces (Spark trims on
 write unless told otherwise), missing values are written ``NA``, and
-timestamps keep their microseconds so that they read back to the same value.
+timestamps keep their microseconds so that they read back to the same value. Files are compressed with gzip,
+which readers of CSV undo by themselves.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ DATE_FORMAT = "yyyy-MM-dd"
 
 _WRITE_OPTIONS = {
     "header": "true",
+    "compression": "gzip",
     "nullValue": NULL_TOKEN,
     "emptyValue": '""',
     "quoteAll": "false",
