@@ -514,7 +514,9 @@ def dim_ride_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fact_ride(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ride fact."""
-    return star.fact_ride(wide_table(spark, tables_dir))
+    rides = ride_side(spark, tables_dir)
+    dims = star.build_dimensions(wide_table(spark, tables_dir), rides)
+    return star.fact_ride(rides, dims["dim_city"], dims["dim_discount"], dims["dim_ride_category"], dims["dim_date"])
 
 
 def publish_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:

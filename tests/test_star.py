@@ -61,6 +61,14 @@ def test_views_share_their_keys_and_are_replaced(spark):
     assert [tuple(r) for r in spark.sql(report).collect()] == [(9, "Chicago", DEC_1, *rest)]
 
 
+def test_dimensions_from_rides_and_home_cities(spark):
+    w = wide_frame(spark, [{"city_ride": "Miami", "city_driver": "Chicago"}, {"city_ride": None, "city_driver": "Boston"}])
+    rides = w.drop("city_driver", "state_driver_home_city")
+    whole, apart = star.build_dimensions(w), star.build_dimensions(w, rides)
+    for name, dim in whole.items():
+        assert sorted(map(str, apart[name].collect())) == sorted(map(str, dim.collect()))
+
+
 def test_csv_export_reads_back(spark):
     moment = datetime.datetime(2024, 12, 1, 10, 30, 0, 123456, tzinfo=datetime.timezone.utc)
     texts = ['say "hi", twice', "two\nlines", "", " padded\t", "\\", 'ends with "', "é,;|", None]
@@ -71,6 +79,7 @@ def test_csv_export_reads_back(spark):
     one = rows[0]
     assert (one.date, one.gross_fare_usd, one.is_weekend, one.driver_id) == ("2024-12-01", "0.1", "true", None)
     assert datetime.datetime.fromisoformat(one.received_at) == moment
+    assert all(f.endswith(".csv.gz") for f in spark.read.text(path).inputFiles())
     files = "\n".join(r.value for r in spark.read.text(path).collect())
     assert files.startswith("ride_id,driver_id,city_ride") and ",NA," in files
 
