@@ -37,7 +37,7 @@ from ridelens.plans import (
 from ridelens.plans import driver_matches as matching
 from ridelens.plans import driver_sketches as sketches
 from ridelens.plans.driver_history import extend_history
-from ridelens.plans.enrich import build_ride_side, build_wide, enrich_rides
+from ridelens.plans.enrich import build_driver_side, build_ride_side, build_wide, enrich_rides
 from ridelens.sources import csv_export, landing
 from ridelens.sources.storage import new_work_dir, publish_table, snapshot
 from ridelens.sources.tables import read_drivers, read_landing_lines, read_rides, read_table
@@ -60,6 +60,11 @@ def ride_side(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_ride_side(read_rides(spark, tables_dir), read_drivers(spark, tables_dir))
 
 
+def driver_side(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wide table's distinct rows in the columns of drivers only."""
+    return build_driver_side(read_rides(spark, tables_dir), read_drivers(spark, tables_dir))
+
+
 def enrich_rides_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleans rides, joins their drivers and derives the wide table's columns."""
     return wide_table(spark, tables_dir)
@@ -521,12 +526,12 @@ def fact_ride(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registers the star schema views from one snapshot; returns their sizes."""
-    return star.publish_star_schema(wide_table(spark, tables_dir))
+    return star.publish_star_schema(driver_side(spark, tables_dir), ride_side(spark, tables_dir))
 
 
 def star_revenue_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue by state, month and category from the star schema, with subtotals."""
-    return star.revenue_cube(star.build_star_schema(wide_table(spark, tables_dir)))
+    return star.revenue_cube(star.build_star_schema(driver_side(spark, tables_dir), ride_side(spark, tables_dir)))
 
 
 def fact_ride_losses(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ridelens import functions as RF
 from ridelens.config import DEFAULT_SETTINGS, RideSettings
+from ridelens.functions.columns import typed_null
 from ridelens.operators.relational import as_lookup, left_join_suffixed, lowercase_columns
 from ridelens.sources.storage import snapshot
 
@@ -145,6 +146,19 @@ def build_ride_side(
     return ride_side.withColumn("state_ride", RF.city_to_state("city_ride", settings.city_states))
 
 
+def build_driver_side(
+    rides: DataFrame, drivers: DataFrame, settings: RideSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The distinct rows of ``build_wide`` in the columns that come from drivers.
+
+    Drivers are looked up once for every id on rides, not for every ride.
+    """
+    ids = lowercase_columns(rides).select("driver_id").distinct()
+    listed = lowercase_columns(drivers).withColumnRenamed("city", "city_driver")
+    joined = left_join_suffixed(ids, as_lookup(listed), "driver_id").withColumn("city_ride", typed_null("string"))
+    return enrich_drivers(joined, settings).drop("city_ride", "state_ride").distinct()
+
+
 # Unicode white space (the White_Space property), as a regular-expression class.
 _WS = r"[\x{09}-\x{0D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 _MDY_SQL = r"^([a-z]+|[0-9]{1,2})[-/., ]+([0-9]{1,2})[-/., ]+([0-9]{4}|[0-9]{2})$"

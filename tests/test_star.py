@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime
+import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from ridelens import jobs
 from ridelens.plans import profiling, scorecards, star
+from ridelens.plans.enrich import build_driver_side, build_ride_side, build_wide
 from ridelens.sources.csv_export import read_csv_as_text, write_wide_csv
+from ridelens.sources.storage import snapshot
 from wide_rows import wide_frame
 
 NOV_30, DEC_1 = datetime.date(2024, 11, 30), datetime.date(2024, 12, 1)
@@ -69,6 +72,31 @@ def test_dimensions_from_rides_and_home_cities(spark):
         assert sorted(map(str, apart[name].collect())) == sorted(map(str, dim.collect()))
 
 
+def test_star_schema_from_its_two_sides(spark):
+    rides = spark.createDataFrame(
+        [(1, 7, "Miami", "12/1/2024", 5.0, "SAVE10"), (2, 7, "Chicago", "11/30/2024", 20.0, None), (3, None, "Oslo", None, 5.0, None), (4, 9, "Miami", "12/1/2024", None, None)],
+        "ride_id long, driver_id long, city string, date string, distance_km double, promo_code string",
+    ).selectExpr("*", "10.0D AS duration_min", "8.0D AS fare", "4.0D AS rating", "current_timestamp() AS received_at")
+    drivers = spark.createDataFrame(
+        [(7, "Ann Lee MD", 30, "Miami", 2, "Active", 4.5), (7, "Ann Lee", 31, "Chicago", 3, "Active", 4.5), (8, "Bo", 40, "Paris", 9, "Active", 4.0)],
+        "driver_id long, name string, age int, city string, experience_years int, active_status string, average_rating double",
+    )
+    whole = star.build_star_schema(build_wide(rides, drivers))
+    apart = star.build_star_schema(build_driver_side(rides, drivers), build_ride_side(rides, drivers))
+    for name in star.STAR_VIEWS:
+        assert apart[name].schema == whole[name].schema
+        assert sorted(map(repr, apart[name].collect())) == sorted(map(repr, whole[name].collect())), name
+    assert apart["fact_ride"].count() == 4 and apart["dim_driver"].count() == 2
+
+
+def test_revenue_cube_stores_no_driver_columns_per_ride(spark, data_root, monkeypatch):
+    stored = []
+    monkeypatch.setattr(star, "snapshot", lambda df, purpose: stored.append(df.columns) or snapshot(df, purpose))
+    jobs.star_revenue_cube(spark, os.path.join(data_root, "sf0.001"))
+    assert any("ride_id" in columns for columns in stored)
+    assert not any("ride_id" in columns and {"name", "age_years", "month_name"} & set(columns) for columns in stored)
+
+
 def test_csv_export_reads_back(spark):
     moment = datetime.datetime(2024, 12, 1, 10, 30, 0, 123456, tzinfo=datetime.timezone.utc)
     texts = ['say "hi", twice', "two\nlines", "", " padded\t", "\\", 'ends with "', "é,;|", None]
