@@ -6,15 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ridelens.functions.columns import ColumnOrName, as_column
-from ridelens.functions.text import trim_unicode
+from ridelens.functions.text import WHITE_SPACE, trim_unicode
 
-# Month (digits or an English name), day and year, split by any run of / - . , or space.
-_MDY = r"^([a-z]+|[0-9]{1,2})[-/., ]+([0-9]{1,2})[-/., ]+([0-9]{4}|[0-9]{2})$"
-# The matched parts rewritten in year-month-day order, and the formats they
-# are tried with: numeric, short or full English month; four- or two-digit
-# year (two digits are read as 20xx). Month names match in any case.
-_YMD_REWRITE = "$3-$1-$2"
-YMD_FORMATS = ("yyyy-M-d", "yy-M-d", "yyyy-MMM-d", "yyyy-MMMM-d", "yy-MMM-d", "yy-MMMM-d")
+# Month, day and year in digits, split by any run of / - . , or space. The year has four digits or two, which are read as 20xx.
+# The text comes after a colon: text that doesn't match keeps it and so is never taken for a date.
+_MONTH_DAY = rf"^:[{WHITE_SPACE}]*([0-9]{{1,2}})[-/., ]+([0-9]{{1,2}})[-/., ]+"
+_LONG_YEAR = rf"{_MONTH_DAY}([0-9]{{4}})[{WHITE_SPACE}]*$"
+_SHORT_YEAR = rf"{_MONTH_DAY}([0-9]{{2}})[{WHITE_SPACE}]*$"
+# The same with an English month name, in lower case.
+_NAMED = r"^([a-z]+)[-/., ]+([0-9]{1,2})[-/., ]+([0-9]{4}|[0-9]{2})$"
+# One format for all of these in year-month-day order, of which exactly one part applies.
+NAMED_FORMAT = "[yyyy-MMM-d][yyyy-MMMM-d][yy-MMM-d][yy-MMMM-d]"
 
 
 def parse_mdy(c: ColumnOrName) -> Column:
@@ -24,13 +26,17 @@ def parse_mdy(c: ColumnOrName) -> Column:
     ``November 5 2024``, ``Nov 5, 2024`` and ``Sept 5, 2024``. Two-digit years are read as 20xx.
     Impossible dates such as ``2/30/2025`` or ``13/40/2024`` give NULL.
 
-    One regular expression checks the shape and reorders the parts; the
-    parse itself is ``try_to_date`` over a short list of formats, so bad
-    values give NULL without failing the query.
+    Dates in digits are reordered by one regular expression and cast, which is much
+    faster than a date format. Only what that leaves is tried as a date with a month name.
     """
+    marked = F.concat(F.lit(":"), as_column(c))
     text = F.lower(trim_unicode(as_column(c)))
-    ymd = F.replace(F.regexp_replace(text, _MDY, _YMD_REWRITE), F.lit("-sept-"), F.lit("-sep-"))
-    return F.when(text.rlike(_MDY), F.coalesce(*[F.try_to_date(ymd, f) for f in YMD_FORMATS]))
+    ymd = F.replace(F.regexp_replace(text, _NAMED, "$3-$1-$2"), F.lit("-sept-"), F.lit("-sep-"))
+    return F.coalesce(
+        F.regexp_replace(marked, _LONG_YEAR, "$3-$1-$2").try_cast("date"),
+        F.regexp_replace(marked, _SHORT_YEAR, "20$3-$1-$2").try_cast("date"),
+        F.when(text.rlike(_NAMED), F.try_to_date(ymd, NAMED_FORMAT)),
+    )
 
 
 def month_name(d: ColumnOrName) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ridelens.config import DEFAULT_SETTINGS, RideSettings
 from ridelens.operators.relational import with_dense_key
 from ridelens.plans import star
-from ridelens.plans.enrich import build_wide
+from ridelens.plans.enrich import build_driver_side, build_ride_side
 from ridelens.sources.storage import snapshot
 
 # Per dimension: its key, how the plans that rank all members build it, and the order in which new members are numbered.
@@ -81,11 +81,12 @@ def _extend_dimension(name: str, members: DataFrame, w: DataFrame, load: datetim
 
 def load_star(rides: DataFrame, drivers: DataFrame, load: datetime.date, root: str, settings: RideSettings = DEFAULT_SETTINGS) -> None:
     """Loads ``rides`` into the star schema stored in the folder ``root`` as the load named ``load``."""
-    w = snapshot(build_wide(rides, drivers, settings), "wide-load")
-    members = snapshot(star.dimension_members(w), "load-members")
+    w = snapshot(star.ride_part(build_ride_side(rides, drivers, settings)), "load-rides")
+    drivers_on_rides = snapshot(build_driver_side(rides, drivers, settings), "load-drivers")
+    members = snapshot(star.side_members(drivers_on_rides, w), "load-members")
     dims = {name: _extend_dimension(name, members, w, load, root) for name in DIMENSIONS}
 
-    people = star.dim_driver(w, dims["city"])
+    people = star.dim_driver(drivers_on_rides, dims["city"])
     _extend(people, os.path.join(root, "dim_driver"), people.columns)
 
     facts = star.fact_ride(w, dims["city"], dims["discount"], dims["ride_category"], dims["date"])

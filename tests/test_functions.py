@@ -118,3 +118,12 @@ def test_blank_detection_covers_unicode_space(spark):
 
 def test_parse_mdy_accepts_four_letter_september(spark):
     assert _one_column(spark, ["Sept 5, 2024", "sep 5 24", "September 5, 2024"], "string", RF.parse_mdy) == [datetime.date(2024, 9, 5)] * 3
+
+
+def test_parse_mdy_casts_dates_in_digits(spark, capsys):
+    texts = ["\u00a011/5/2024\t", " 11-05-24\n", "2024-11-05", ":11/5/2024", "11/5/202", "maymay 5 2024"]
+    first = datetime.date(2024, 11, 5)
+    assert _one_column(spark, texts, "string", RF.parse_mdy) == [first, first, None, None, None, None]
+    spark.createDataFrame([(t,) for t in texts], "d string").select(RF.parse_mdy("d")).explain()
+    plan = capsys.readouterr().out
+    assert 0 <= plan.find("as date)") < plan.find("[yyyy-MMM-d]")
