@@ -88,11 +88,15 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cuts every passage of 400 bytes that occurs more than once and returns what stays, with its digest."""
+    """Cuts every passage of 400 bytes that occurs more than once and returns the digest of what stays.
+
+    The further column ``text`` is fit for training: it also lacks shorter passages of more than 50 words that occur more than once.
+    """
     text = F.coalesce("text", F.lit(""))
     kept = F.coalesce("kept_text", text.cast("binary"))
-    found = cut_repeated_passages(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
-    return found.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), "n_removed", "n_spans", F.sha2(kept, 256).alias("kept_sha256"), F.make_valid_utf8(kept.cast("string")).alias("text"))
+    found = cut_repeated_passages(read_table(spark, tables_dir, "documents").select("doc_id", "text"), clean_words=51)
+    clean = F.make_valid_utf8(F.coalesce(F.col("clean_text").cast("string"), text))
+    return found.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), "n_removed", "n_spans", F.sha2(kept, 256).alias("kept_sha256"), clean.alias("text"))
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

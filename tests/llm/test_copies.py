@@ -129,6 +129,36 @@ def test_repeated_passages_of_over_50_words(spark):
     assert found == {i: (t, len(t or "")) for i, t in enumerate(wanted)}
 
 
+def test_clean_text_lacks_repeated_passages_of_bytes_and_of_words(spark, odd_docs):
+    length, words = 400, 51
+    # Invented texts: a short passage in other surroundings, an edited copy, and words that repeat themselves.
+    short = " ".join(f"{a}{b}é"[: 2 + (a == "c")] for a in "abcdefghi" for b in "klmnop")
+    more = [f"{prose(30, 51)} ({short}). {prose(30, 52)}", f"{short}\n{prose(20, 53)}", prose(300, 3).replace("ka", "KA", 1), "é b " * 40 + "end", "ab\n" * 52, "a " * 60, prose(90, 54) + "; " + prose(60, 54)]
+    texts = [r.text for r in odd_docs.where("length(text) < 9000 OR text IS NULL").collect()] + more
+    rows, places = [(t or "") for t in texts], []
+    for i, text in enumerate(rows):
+        size = np.append(0, np.cumsum([len(c.encode()) for c in text])).astype(int)
+        spans = [m.span() for m in re.finditer(r"[^\W_]+", text)]
+        places += [(i, size[a], size[b], text[a:b].encode()) for (a, _), (_, b) in zip(spans, spans[words - 1 :], strict=False)]
+        data = text.encode()
+        places += [(i, k, k + length, data[k : k + length]) for k in range(len(data) - length + 1)]
+    count = Counter((p[3], p[2] - p[1] == length) for p in places)
+    gone = [np.zeros(len(t.encode()), bool) for t in rows]
+    for i, a, b, passage in places:
+        if count[passage, b - a == length] > 1:
+            gone[i][a:b] = True
+    wanted = {}
+    for i, text in enumerate(rows):
+        size = np.append(0, np.cumsum([len(c.encode()) for c in text])).astype(int)
+        wanted[i] = "".join(c for c, a, b in zip(text, size, size[1:], strict=False) if not gone[i][a:b].all())
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = {r.doc_id: r for r in cut_repeated_passages(docs, clean_words=words).collect()}
+    assert {i: (r.text or "") if r.clean_text is None else bytes(r.clean_text).decode() for i, r in found.items()} == wanted
+    plain = {r.doc_id: (r.kept_text, r.n_removed, r.n_spans) for r in cut_repeated_passages(docs).collect()}
+    assert {i: (r.kept_text, r.n_removed, r.n_spans) for i, r in found.items()} == plain
+    assert any(plain[i][1] == 0 and wanted[i] != rows[i] for i in plain)
+
+
 def test_repeated_word_passages_equal_brute_force(spark, odd_docs):
     words = 7
     rows = [(i, (r.text or "").encode()) for i, r in enumerate(odd_docs.collect())]
